@@ -8,3 +8,11 @@ on a laptop and on a cluster, in batch and in Structured Streaming.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Code that runs inside Python workers (pandas UDFs, applyInPandas) is shipped
+# with each task by value, so executors need PySpark but not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -1,12 +1,16 @@
 """Column expressions for typed access to JSON values.
 
-JSON payloads are parsed once into a VARIANT; these helpers inspect the JSON
-type of a field and coerce it under explicit rules, all inside the JVM.
+A payload is parsed once into a VARIANT; each field of interest is extracted
+once into its own column (:func:`with_fields`), and its JSON type once more
+into another.  Coercion rules then read those columns.  Keeping the steps in
+separate projections stops the optimizer from inlining one parse per use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal number written as text: optional minus, digits, optionally a
@@ -28,14 +32,90 @@ def object_keys(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-def field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def json_type(v: Column, name: str) -> Column:
-    """The JSON type of field ``name``: BIGINT, DECIMAL(p,s), DOUBLE, STRING,
-    BOOLEAN, VOID (JSON null), OBJECT<...>, ARRAY<...>; null if absent."""
-    return F.schema_of_variant(field(v, name))
+def with_fields(df: DataFrame, text_col: str, names: Sequence[str], prefix: str = "_j") -> DataFrame:
+    """Parse ``text_col`` once and add, per field name, its VARIANT value
+    (``{prefix}_v_{name}``) and JSON type (``{prefix}_t_{name}``), plus the
+    whole document (``{prefix}_doc``) and its keys (``{prefix}_keys``)."""
+    df = df.select("*", parse_json(F.col(text_col)).alias(f"{prefix}_doc"),
+                   object_keys(F.col(text_col)).alias(f"{prefix}_keys"))
+    doc = F.col(f"{prefix}_doc")
+    df = df.select("*", *[F.try_variant_get(doc, f"$.{n}", "variant").alias(f"{prefix}_v_{n}") for n in names])
+    return df.select("*", *[F.schema_of_variant(F.col(f"{prefix}_v_{n}")).alias(f"{prefix}_t_{n}")
+                            for n in names])
+
+
+class Fields:
+    """Accessors for the columns added by :func:`with_fields`."""
+
+    def __init__(self, prefix: str = "_j"):
+        self.prefix = prefix
+
+    @property
+    def doc(self) -> Column:
+        return F.col(f"{self.prefix}_doc")
+
+    @property
+    def keys(self) -> Column:
+        return F.col(f"{self.prefix}_keys")
+
+    def value(self, name: str) -> Column:
+        return F.col(f"{self.prefix}_v_{name}")
+
+    def type(self, name: str) -> Column:
+        """JSON type: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (JSON
+        null), OBJECT<...>, ARRAY<...>; null when the field is absent."""
+        return F.col(f"{self.prefix}_t_{name}")
+
+    def present(self, name: str) -> Column:
+        t = self.type(name)
+        return t.isNotNull() & (t != "VOID")
+
+    def string(self, name: str) -> Column:
+        return F.try_variant_get(self.value(name), "$", "string")
+
+    def boolean(self, name: str) -> Column:
+        return F.try_variant_get(self.value(name), "$", "boolean")
+
+    def number(self, name: str) -> tuple[Column, Column]:
+        """(is_numeric, double) for a number or a plain-decimal string."""
+        t = self.type(name)
+        text = self.string(name)
+        is_num = is_number_type(t)
+        is_text_num = (t == "STRING") & is_plain_decimal(text)
+        value = F.when(is_num, F.try_variant_get(self.value(name), "$", "double")) \
+            .when(is_text_num, text.try_cast("double"))
+        return is_num | is_text_num, value
+
+    def _double(self, name: str) -> Column:
+        """The field as double when it is a number or a plain-decimal string."""
+        t = self.type(name)
+        text = self.string(name)
+        return F.when(is_number_type(t), F.try_variant_get(self.value(name), "$", "double")) \
+            .when((t == "STRING") & is_plain_decimal(text), text.try_cast("double"))
+
+    def _integral(self, name: str) -> Column:
+        """The field as bigint when it is a JSON integer or a digit string."""
+        t = self.type(name)
+        text = self.string(name)
+        return F.when(is_integral_type(t), F.try_variant_get(self.value(name), "$", "bigint")) \
+            .when((t == "STRING") & is_plain_integer(text), text.try_cast("bigint"))
+
+    def truncated(self, name: str) -> Column:
+        """A number or plain-decimal string truncated toward zero, as bigint."""
+        return F.coalesce(self._integral(name), self._double(name).try_cast("bigint"))
+
+    def whole(self, name: str) -> tuple[Column, Column]:
+        """(is_whole_number, bigint) for an integer, a number with zero
+        fraction, or a plain-decimal string with a whole value."""
+        dbl = self._double(name)
+        from_double = F.when(dbl == F.floor(dbl), dbl.try_cast("bigint"))
+        value = F.coalesce(self._integral(name), from_double)
+        return value.isNotNull(), value
+
+    def integer(self, name: str) -> Column:
+        """A JSON integer (not a fraction or exponent form) as bigint, else null."""
+        return F.when(is_integral_type(self.type(name)),
+                      F.try_variant_get(self.value(name), "$", "bigint"))
 
 
 def is_number_type(t: Column) -> Column:
@@ -46,44 +126,9 @@ def is_integral_type(t: Column) -> Column:
     return t.isin(*_INTEGRAL_TYPES)
 
 
-def as_string(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
-
-
-def as_double(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "double")
-
-
 def is_plain_decimal(text: Column) -> Column:
     return F.coalesce(text.rlike(PLAIN_DECIMAL), F.lit(False))
 
 
 def is_plain_integer(text: Column) -> Column:
     return F.coalesce(text.rlike(PLAIN_INTEGER), F.lit(False))
-
-
-def numeric_value(v: Column, name: str) -> tuple[Column, Column]:
-    """(is_numeric, value) for a field holding a number or a plain-decimal string."""
-    t = json_type(v, name)
-    text = as_string(v, name)
-    is_num = is_number_type(t)
-    is_text_num = (t == "STRING") & is_plain_decimal(text)
-    value = F.when(is_num, as_double(v, name)).when(is_text_num, text.cast("double"))
-    return is_num | is_text_num, value
-
-
-def whole_value(v: Column, name: str) -> tuple[Column, Column]:
-    """(is_whole_number, bigint value) for a timestamp-like field.
-
-    Accepts an integer, a number with zero fraction, or a plain-decimal string
-    whose value is whole.
-    """
-    t = json_type(v, name)
-    text = as_string(v, name)
-    exact = F.when(is_integral_type(t), F.try_variant_get(v, f"$.{name}", "decimal(38,0)")) \
-        .when(t.startswith("DECIMAL"), F.try_variant_get(v, f"$.{name}", "decimal(38,6)")) \
-        .when(t.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, f"$.{name}", "decimal(38,6)")) \
-        .when((t == "STRING") & is_plain_decimal(text), (text).try_cast("decimal(38,6)"))
-    whole = exact.isNotNull() & (exact == F.floor(exact))
-    value = F.when(whole, (exact).try_cast("bigint"))
-    return whole & value.isNotNull(), value

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense import tables
+from roomsense.operators import dedupe as DD
 from roomsense.operators import detectors as D
+from roomsense.operators import profiling as PR
 
 
 def window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +71,13 @@ def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = (F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
                 & F.col("use_kw").isNotNull() & F.col("gen_kw").isNotNull())
     return r.select("reading_id", "room_id", complete.alias("complete"))
+
+
+def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room: approximate median and 95th percentile of temperature."""
+    return PR.temperature_percentiles(tables.room_readings(spark, data_dir))
+
+
+def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive without repeated readings, first copy kept."""
+    return DD.dedupe_readings(tables.room_readings(spark, data_dir))

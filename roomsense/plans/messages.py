@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense import tables
+from roomsense.operators import combine as CB
+from roomsense.operators import dedupe as DD
 from roomsense.operators import detectors as D
+from roomsense.operators import profiling as PR
 from roomsense.operators import pairing as P
 from roomsense.sources import messages as M
 
@@ -71,3 +74,50 @@ def lenient_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = M.accepted(M.decode_lenient_json(
         tables.sensor_messages(spark, data_dir).filter(F.col("topic") == tables.READING_TOPIC)))
     return D.window_averages(decoded.filter(F.col("ts_ms").isNotNull()))
+
+
+def _all_accepted_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    msgs = tables.sensor_messages(spark, data_dir)
+    return M.decode_all_strict(msgs)
+
+
+def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per topic and reason (strict decoders)."""
+    return PR.message_rejects(_all_accepted_strict(spark, data_dir))
+
+
+def room_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and topic: accepted messages, distinct payloads, time span."""
+    return PR.room_feed_summary(M.accepted_with_value(_all_accepted_strict(spark, data_dir)))
+
+
+def broker_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: percentiles of broker arrival delay of accepted messages."""
+    decoded = _all_accepted_strict(spark, data_dir)
+    return PR.broker_latency_percentiles(M.accepted_with_value(decoded))
+
+
+def approx_active_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: messages and approximate distinct rooms on the sensor topics."""
+    return PR.approx_active_rooms(_sensor_rows(spark, data_dir))
+
+
+def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and topic: messages arriving behind a 20 s watermark."""
+    decoded = M.decode_sensor_json(tables.sensor_messages(spark, data_dir))
+    return PR.late_message_report(M.accepted_with_value(decoded))
+
+
+def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One message per topic and identical payload, with its copy count."""
+    return DD.dedupe_messages(tables.sensor_messages(spark, data_dir))
+
+
+def combine_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-way combination of each room's latest sensor values."""
+    return CB.combine_sensors(_sensor_rows(spark, data_dir))
+
+
+def combine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room: sensor rows in, complete and partial cycles out."""
+    return CB.combine_outcomes(_sensor_rows(spark, data_dir))

@@ -38,25 +38,26 @@ READING_KEYS = ("roomId", "timestamp", "temperature", "humidity", "use", "gen",
 REASONS = ("malformed", "unknown_field", "no_room", "no_time", "bad_number")
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.select("*", J.parse_json(F.col("value")).alias("_v"),
-                           J.object_keys(F.col("value")).alias("_keys"))
+_FIELDS = ("roomId", "timestamp", "temperature", "humidity", "use", "gen", "energyConsumption")
+_J = J.Fields()
 
 
-def _reason(v: Column, keys: Column, allowed: Column, number_fields: list[tuple[str, Column]]) -> Column:
+def _parsed(messages: DataFrame, names=_FIELDS) -> DataFrame:
+    return J.with_fields(messages, "value", names)
+
+
+def _reason(allowed: Column, number_fields: list[tuple[str, Column]]) -> Column:
     """First failing check of a strict decoder, or null when the message passes."""
-    malformed = F.col("value").isNull() | keys.isNull() | v.isNull()
+    keys = _J.keys
+    malformed = F.col("value").isNull() | keys.isNull() | _J.doc.isNull()
     unknown = F.exists(keys, lambda k: ~F.array_contains(allowed, k))
-    room_t = J.json_type(v, "roomId")
-    no_room = F.coalesce(room_t != "STRING", F.lit(True))
-    ts_t = J.json_type(v, "timestamp")
-    no_time = ts_t.isNull() | (ts_t == "VOID")
-    ts_ok, _ = J.whole_value(v, "timestamp")
+    no_room = F.coalesce(_J.type("roomId") != "STRING", F.lit(True))
+    no_time = ~_J.present("timestamp")
+    ts_ok, _ = _J.whole("timestamp")
     bad = ~ts_ok
     for name, applies in number_fields:
-        t = J.json_type(v, name)
-        ok, _ = J.numeric_value(v, name)
-        bad = bad | (applies & t.isNotNull() & (t != "VOID") & ~ok)
+        ok, _ = _J.number(name)
+        bad = bad | (applies & _J.present(name) & ~ok)
     return (F.when(malformed, F.lit("malformed"))
             .when(unknown, F.lit("unknown_field"))
             .when(no_room, F.lit("no_room"))
@@ -70,10 +71,12 @@ def decode_sensor_json(messages: DataFrame, topics=SENSOR_TOPICS) -> DataFrame:
     Allowed keys are ``roomId``, ``timestamp`` and the topic's measures.  A
     measure that is missing or JSON null becomes 0.0, as a primitive field of
     the sensor record would; measures of other topics are null.  ``roomId`` is
-    kept exactly.  Output: coordinates, reading columns, ``value``, ``reason``.
+    kept exactly.  Output: coordinates, reading columns, ``kafka_ts``,
+    ``value`` and ``reason``.
     """
-    df = _parsed(messages.filter(F.col("topic").isin(*topics)))
-    v, keys, topic = F.col("_v"), F.col("_keys"), F.col("topic")
+    df = _parsed(messages.filter(F.col("topic").isin(*topics)),
+                 ("roomId", "timestamp", "temperature", "humidity", "use", "gen"))
+    topic = F.col("topic")
     allowed = F.lit(None).cast("array<string>")
     for name, measures in TOPIC_MEASURES.items():
         allowed = F.when(topic == name, F.array(*[F.lit(k) for k in ("roomId", "timestamp", *measures)])) \
@@ -83,22 +86,22 @@ def decode_sensor_json(messages: DataFrame, topics=SENSOR_TOPICS) -> DataFrame:
               ("humidity", is_topic["humidity_topic"]),
               ("use", is_topic["energy_topic"]),
               ("gen", is_topic["energy_topic"])]
-    reason = _reason(v, keys, allowed, fields)
-    _, ts = J.whole_value(v, "timestamp")
+    reason = _reason(allowed, fields)
+    _, ts = _J.whole("timestamp")
 
     def measure(name: str, applies: Column) -> Column:
-        _, value = J.numeric_value(v, name)
+        _, value = _J.number(name)
         return F.when(applies, F.coalesce(value, F.lit(0.0)))
 
     return df.select(
         *COORDINATES,
-        J.as_string(v, "roomId").alias("room_id"),
+        _J.string("roomId").alias("room_id"),
         ts.alias("ts_ms"),
         measure("temperature", is_topic["temperature_topic"]).alias("temperature"),
         measure("humidity", is_topic["humidity_topic"]).alias("humidity"),
         measure("use", is_topic["energy_topic"]).alias("use_kw"),
         measure("gen", is_topic["energy_topic"]).alias("gen_kw"),
-        "value",
+        "kafka_ts", "value",
         reason.alias("reason"),
     )
 
@@ -111,26 +114,25 @@ def decode_reading_json(messages: DataFrame, topic: str = READING_TOPIC) -> Data
     appear, the key later in the text wins.
     """
     df = _parsed(messages.filter(F.col("topic") == topic))
-    v, keys = F.col("_v"), F.col("_keys")
     allowed = F.array(*[F.lit(k) for k in READING_KEYS])
     always = F.lit(True)
     fields = [(k, always) for k in ("temperature", "humidity", "use", "gen", "energyConsumption")]
-    reason = _reason(v, keys, allowed, fields)
-    _, ts = J.whole_value(v, "timestamp")
-    _, use = J.numeric_value(v, "use")
-    _, consumption = J.numeric_value(v, "energyConsumption")
-    use_pos = F.array_position(keys, "use")
-    ec_pos = F.array_position(keys, "energyConsumption")
+    reason = _reason(allowed, fields)
+    _, ts = _J.whole("timestamp")
+    _, use = _J.number("use")
+    _, consumption = _J.number("energyConsumption")
+    use_pos = F.array_position(_J.keys, "use")
+    ec_pos = F.array_position(_J.keys, "energyConsumption")
     use_kw = F.when(ec_pos > use_pos, consumption).otherwise(F.when(use_pos > 0, use).otherwise(consumption))
     return df.select(
         *COORDINATES,
-        J.as_string(v, "roomId").alias("room_id"),
+        _J.string("roomId").alias("room_id"),
         ts.alias("ts_ms"),
-        J.numeric_value(v, "temperature")[1].alias("temperature"),
-        J.numeric_value(v, "humidity")[1].alias("humidity"),
+        _J.number("temperature")[1].alias("temperature"),
+        _J.number("humidity")[1].alias("humidity"),
         use_kw.alias("use_kw"),
-        J.numeric_value(v, "gen")[1].alias("gen_kw"),
-        "value",
+        _J.number("gen")[1].alias("gen_kw"),
+        "kafka_ts", "value",
         reason.alias("reason"),
     )
 
@@ -145,28 +147,30 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
+def accepted_with_value(decoded: DataFrame) -> DataFrame:
+    """Accepted rows keeping the raw ``value`` and the broker time ``kafka_ts``."""
+    return decoded.filter(F.col("reason").isNull()).drop("reason")
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """Rejected rows of a strict decoder: coordinates, value and reason."""
     return decoded.filter(F.col("reason").isNotNull()).select(*COORDINATES, "value", "reason")
 
 
-def _lenient_number(v: Column, name: str, whole: bool = False) -> Column:
+def _lenient_number(name: str, whole: bool = False) -> Column:
     """Lenient coercion: missing -> null, JSON null -> 0, number or plain-decimal
-    text -> the number, booleans -> 1/0, anything else -> 0."""
-    t = J.json_type(v, name)
-    ok, value = J.numeric_value(v, name)
-    boolean = F.try_variant_get(v, f"$.{name}", "boolean")
+    text -> the number (truncated toward zero when ``whole``), booleans -> 1/0,
+    anything else -> 0."""
+    t = _J.type(name)
+    ok, value = _J.number(name)
     if whole:
-        exact = F.coalesce(F.try_variant_get(v, f"$.{name}", "decimal(38,6)"),
-                           (J.as_string(v, name)).try_cast("decimal(38,6)"))
-        value = F.when(ok, (exact).try_cast("bigint"))
-        zero = F.lit(0).cast("bigint")
-        one = F.lit(1).cast("bigint")
+        value = F.when(ok, _J.truncated(name))
+        zero, one, kind = F.lit(0).cast("bigint"), F.lit(1).cast("bigint"), "bigint"
     else:
-        zero, one = F.lit(0.0), F.lit(1.0)
-    return (F.when(t.isNull(), F.lit(None).cast("bigint" if whole else "double"))
+        zero, one, kind = F.lit(0.0), F.lit(1.0), "double"
+    return (F.when(t.isNull(), F.lit(None).cast(kind))
             .when(ok, value)
-            .when(t == "BOOLEAN", F.when(boolean, one).otherwise(zero))
+            .when(t == "BOOLEAN", F.when(_J.boolean(name), one).otherwise(zero))
             .otherwise(zero))
 
 
@@ -180,23 +184,22 @@ def decode_lenient_json(messages: DataFrame) -> DataFrame:
     -> 0.0.  ``timestamp`` follows the same rules truncated toward zero.
     ``energyConsumption`` and other keys are ignored.
     """
-    df = _parsed(messages)
-    v, keys = F.col("_v"), F.col("_keys")
-    malformed = F.col("value").isNull() | keys.isNull() | v.isNull()
-    room_t = J.json_type(v, "roomId")
+    df = _parsed(messages, ("roomId", "timestamp", "temperature", "humidity", "use", "gen"))
+    malformed = F.col("value").isNull() | _J.keys.isNull() | _J.doc.isNull()
+    room_t = _J.type("roomId")
     room = (F.when(room_t.isNull(), F.lit("unknown"))
             .when(room_t == "VOID", F.lit("null"))
             .when(room_t.startswith("OBJECT") | room_t.startswith("ARRAY"), F.lit(""))
-            .otherwise(J.as_string(v, "roomId")))
+            .otherwise(_J.string("roomId")))
     return df.select(
         *COORDINATES,
         room.alias("room_id"),
-        _lenient_number(v, "timestamp", whole=True).alias("ts_ms"),
-        _lenient_number(v, "temperature").alias("temperature"),
-        _lenient_number(v, "humidity").alias("humidity"),
-        _lenient_number(v, "use").alias("use_kw"),
-        _lenient_number(v, "gen").alias("gen_kw"),
-        "value",
+        _lenient_number("timestamp", whole=True).alias("ts_ms"),
+        _lenient_number("temperature").alias("temperature"),
+        _lenient_number("humidity").alias("humidity"),
+        _lenient_number("use").alias("use_kw"),
+        _lenient_number("gen").alias("gen_kw"),
+        "kafka_ts", "value",
         F.when(malformed, F.lit("malformed")).alias("reason"),
     )
 

@@ -65,9 +65,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large input arrives in many files and splits, and is returned as is; a
+    small table stored as one row group would otherwise be decoded by a single
+    task.  Checking the partition count only plans the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (columns in schema order)."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = spread(spark.read.parquet(table_path(data_dir, name)))
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
