@@ -132,3 +132,15 @@ def is_plain_decimal(text: Column) -> Column:
 
 def is_plain_integer(text: Column) -> Column:
     return F.coalesce(text.rlike(PLAIN_INTEGER), F.lit(False))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Keep later filters from being pushed into the decoding projections.
+
+    Catalyst pushes a filter through deterministic projections by inlining
+    their expressions; a filter on a decoded column would then re-parse the
+    payload once per reference, below any repartitioning.  Filters are not
+    pushed below a generator over its own output, so each row is passed
+    through ``inline`` of a one-element array, which costs one struct per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

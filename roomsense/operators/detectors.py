@@ -261,3 +261,91 @@ def spectral_anomalies(readings: DataFrame, length_ms: int = 15 * MINUTE_MS,
     scores = spectral_scores(readings, length_ms, slide_ms, order_cols, False, threshold)
     return scores.filter("anomaly").select("room_id", "window_start", "window_end",
                                            "anomaly", "max_abs_z")
+
+
+# Reference SQL (DuckDB dialect) over a ``room_readings`` table, used by the
+# tests to check the detectors with another engine and formulation.
+WINDOW_AVERAGES_SQL = """
+SELECT room_id,
+       make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + 60000) * 1000) AS window_end,
+       avg(temperature) AS avg_temperature,
+       avg(humidity) AS avg_humidity,
+       avg(use_kw) AS avg_use
+FROM (SELECT *, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS ws FROM room_readings)
+GROUP BY room_id, ws
+"""
+
+OCCUPANCY_SQL = """
+WITH w AS (
+  SELECT r.*, unnest(range(ts_ms - (((ts_ms % 30000) + 30000) % 30000) - 30000,
+                           ts_ms - (((ts_ms % 30000) + 30000) % 30000) + 1, 30000)) AS ws
+  FROM room_readings r
+), g AS (
+  SELECT room_id, ws, avg(use_kw) AS avg_use,
+         stddev_pop(humidity) AS sd_humidity, stddev_pop(temperature) AS sd_temperature
+  FROM w WHERE ws > ts_ms - 60000 GROUP BY room_id, ws
+)
+SELECT room_id, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + 60000) * 1000) AS window_end,
+       coalesce(avg_use > 1.5, false)
+         AND (coalesce(sd_humidity > 5, false) OR coalesce(sd_temperature > 1, false)) AS occupied,
+       avg_use, sd_humidity, sd_temperature
+FROM g
+"""
+
+RAPID_CHANGES_SQL = """
+WITH w AS (
+  SELECT r.*, unnest(range(ts_ms - (((ts_ms % 10000) + 10000) % 10000) - 50000,
+                           ts_ms - (((ts_ms % 10000) + 10000) % 10000) + 1, 10000)) AS ws
+  FROM room_readings r
+), m AS (
+  SELECT *, avg(temperature) OVER (PARTITION BY room_id, ws) AS mt,
+            avg(use_kw) OVER (PARTITION BY room_id, ws) AS me
+  FROM w WHERE ws > ts_ms - 60000
+), p AS (
+  SELECT room_id, ws, temperature, use_kw,
+    sum(CASE WHEN temperature IS NOT NULL THEN (temperature - mt) - 4.0/3 END)
+      OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING) AS tu,
+    sum(CASE WHEN temperature IS NOT NULL THEN -(temperature - mt) - 4.0/3 END)
+      OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING) AS td,
+    sum(CASE WHEN use_kw IS NOT NULL THEN (use_kw - me) - 10.0 END)
+      OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING) AS eu,
+    sum(CASE WHEN use_kw IS NOT NULL THEN -(use_kw - me) - 10.0 END)
+      OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING) AS ed,
+    ts_ms, reading_id
+  FROM m
+), s AS (
+  SELECT room_id, ws,
+    CASE WHEN temperature IS NOT NULL THEN greatest(
+      tu - least(0, min(tu) OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING)),
+      td - least(0, min(td) OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING)))
+    END AS pt,
+    CASE WHEN use_kw IS NOT NULL THEN greatest(
+      eu - least(0, min(eu) OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING)),
+      ed - least(0, min(ed) OVER (PARTITION BY room_id, ws ORDER BY ts_ms, reading_id ROWS UNBOUNDED PRECEDING)))
+    END AS pe
+  FROM p
+), g AS (
+  SELECT room_id, ws, coalesce(max(pt), 0) AS temperature_peak, coalesce(max(pe), 0) AS energy_peak
+  FROM s GROUP BY room_id, ws
+)
+SELECT room_id, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + 60000) * 1000) AS window_end,
+       temperature_peak > 3.0 AS temperature_change, energy_peak > 22.5 AS energy_change,
+       temperature_peak, energy_peak
+FROM g WHERE temperature_peak > 3.0 OR energy_peak > 22.5
+"""
+
+OCCUPANCY_RECORDS_SQL = """
+WITH w AS (
+  SELECT r.*, unnest(range(ts_ms - (((ts_ms % 30000) + 30000) % 30000) - 30000,
+                           ts_ms - (((ts_ms % 30000) + 30000) % 30000) + 1, 30000)) AS ws
+  FROM room_readings r
+)
+SELECT ws + 60000 AS time, room_id AS room, avg(temperature) AS temperature, avg(humidity) AS humidity,
+       coalesce(avg(use_kw) > 1.5, false)
+         AND (coalesce(stddev_pop(humidity) > 5, false) OR coalesce(stddev_pop(temperature) > 1, false))
+         AS person_present
+FROM w WHERE ws > ts_ms - 60000 GROUP BY room_id, ws
+"""

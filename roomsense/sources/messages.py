@@ -93,7 +93,7 @@ def decode_sensor_json(messages: DataFrame, topics=SENSOR_TOPICS) -> DataFrame:
         _, value = _J.number(name)
         return F.when(applies, F.coalesce(value, F.lit(0.0)))
 
-    return df.select(
+    return J.fence(df.select(
         *COORDINATES,
         _J.string("roomId").alias("room_id"),
         ts.alias("ts_ms"),
@@ -103,7 +103,7 @@ def decode_sensor_json(messages: DataFrame, topics=SENSOR_TOPICS) -> DataFrame:
         measure("gen", is_topic["energy_topic"]).alias("gen_kw"),
         "kafka_ts", "value",
         reason.alias("reason"),
-    )
+    ))
 
 
 def decode_reading_json(messages: DataFrame, topic: str = READING_TOPIC) -> DataFrame:
@@ -124,7 +124,7 @@ def decode_reading_json(messages: DataFrame, topic: str = READING_TOPIC) -> Data
     use_pos = F.array_position(_J.keys, "use")
     ec_pos = F.array_position(_J.keys, "energyConsumption")
     use_kw = F.when(ec_pos > use_pos, consumption).otherwise(F.when(use_pos > 0, use).otherwise(consumption))
-    return df.select(
+    return J.fence(df.select(
         *COORDINATES,
         _J.string("roomId").alias("room_id"),
         ts.alias("ts_ms"),
@@ -134,7 +134,7 @@ def decode_reading_json(messages: DataFrame, topic: str = READING_TOPIC) -> Data
         _J.number("gen")[1].alias("gen_kw"),
         "kafka_ts", "value",
         reason.alias("reason"),
-    )
+    ))
 
 
 def decode_all_strict(messages: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def decode_lenient_json(messages: DataFrame) -> DataFrame:
             .when(room_t == "VOID", F.lit("null"))
             .when(room_t.startswith("OBJECT") | room_t.startswith("ARRAY"), F.lit(""))
             .otherwise(_J.string("roomId")))
-    return df.select(
+    return J.fence(df.select(
         *COORDINATES,
         room.alias("room_id"),
         _lenient_number("timestamp", whole=True).alias("ts_ms"),
@@ -201,7 +201,7 @@ def decode_lenient_json(messages: DataFrame) -> DataFrame:
         _lenient_number("gen").alias("gen_kw"),
         "kafka_ts", "value",
         F.when(malformed, F.lit("malformed")).alias("reason"),
-    )
+    ))
 
 
 def sensor_rows(messages: DataFrame) -> DataFrame:
