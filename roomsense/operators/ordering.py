@@ -30,3 +30,22 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "seq") -
     offsets = counts.select("_pid", (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_off"))
     out = tagged.join(F.broadcast(offsets), pid == F.col("_pid"), "inner")
     return out.select(*df.columns, (F.col("_off") + local + 1).alias(name))
+
+
+def with_key_position(df: DataFrame, *, key: str, ts: str, order: Sequence[str],
+                      name: str = "pos", bucket_ms: int = 3_600_000) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``key`` in
+    ``order`` order (which must sort by ``ts`` first).
+
+    Rows are numbered inside fixed time buckets per key, and each bucket adds
+    the row count of the key's earlier buckets, taken from a one-row-per-bucket
+    summary; a hot key is therefore never sorted in one task.
+    """
+    rows = df.withColumn("_pb", F.col(ts) - F.pmod(F.col(ts), F.lit(bucket_ms)))
+    w = Window.partitionBy(key, "_pb").orderBy(*[F.col(c) for c in order])
+    rows = rows.withColumn("_local", F.row_number().over(w))
+    counts = rows.groupBy(key, "_pb").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(key, "_pb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = rows.join(counts, [key, "_pb"], "inner")
+    return out.select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))
