@@ -81,3 +81,31 @@ def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive without repeated readings, first copy kept."""
     return DD.dedupe_readings(tables.room_readings(spark, data_dir))
+
+
+def trace_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One trace line per reading, also written to a text sink."""
+    from roomsense.session import new_work_dir
+    from roomsense.sinks.trace import trace_lines, write_lines
+    lines = trace_lines(tables.room_readings(spark, data_dir))
+    write_lines(lines, folder or new_work_dir(spark, "trace_lines"))
+    return lines
+
+
+def deliver_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Outbox of averages, change alerts and occupancy, delivered at least once.
+
+    The outbox is written once; delivery reads it back, posts each entry to
+    its route through a file transport and writes the per-key status table.
+    """
+    from roomsense.session import new_work_dir
+    from roomsense.sinks import outbox as O
+    folder = folder or new_work_dir(spark, "deliveries")
+    readings = tables.room_readings(spark, data_dir)
+    entries = (O.to_outbox(D.window_averages(readings), O.AVERAGE_ROUTE)
+               .unionByName(O.to_outbox(D.rapid_changes(readings), O.CHANGE_ROUTE))
+               .unionByName(O.to_outbox(D.occupancy(readings), O.OCCUPANCY_ROUTE)))
+    entries.write.parquet(f"{folder}/outbox")
+    outbox = spark.read.parquet(f"{folder}/outbox")
+    O.deliver(outbox, O.FileTransport(f"{folder}/received")).write.parquet(f"{folder}/status")
+    return outbox.select(*O.OUTBOX_COLUMNS)
