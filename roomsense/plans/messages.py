@@ -11,11 +11,15 @@ from roomsense.operators import dedupe as DD
 from roomsense.operators import detectors as D
 from roomsense.operators import profiling as PR
 from roomsense.operators import pairing as P
+from roomsense.session import cut_lineage
 from roomsense.sources import messages as M
 
 
-def _sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.sensor_rows(tables.sensor_messages(spark, data_dir))
+def _sensor_rows(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """Accepted sensor rows; jobs that read them in several branches
+    checkpoint them once so the payloads are parsed once."""
+    rows = M.sensor_rows(tables.sensor_messages(spark, data_dir))
+    return cut_lineage(rows) if materialize else rows
 
 
 def ingest_typed_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +47,15 @@ def pair_temperature_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.pair_sensor_rows(_sensor_rows(spark, data_dir))
+    return P.pair_sensor_rows(_sensor_rows(spark, data_dir, materialize=True))
 
 
 def pairing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.pairing_outcomes(_sensor_rows(spark, data_dir))
+    return P.pairing_outcomes(_sensor_rows(spark, data_dir, materialize=True))
 
 
 def _paired_as_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.pair_sensor_rows(_sensor_rows(spark, data_dir))
+    return P.pair_sensor_rows(_sensor_rows(spark, data_dir, materialize=True))
 
 
 def readings_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +124,4 @@ def combine_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room: sensor rows in, complete and partial cycles out."""
-    return CB.combine_outcomes(_sensor_rows(spark, data_dir))
+    return CB.combine_outcomes(_sensor_rows(spark, data_dir, materialize=True))

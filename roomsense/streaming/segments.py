@@ -1,0 +1,90 @@
+"""Exact per-room sequential jobs (pairing, combination) on a stream.
+
+Pairing and the three-way combination read each room's rows in time order,
+so a late row can change every output after it - but never across a gap
+longer than the job's tolerance, because no state survives such a gap.  Each
+micro-batch therefore:
+
+1. appends its decoded rows to a stored row table (versioned by batch);
+2. loads the stored rows of the rooms it touched, within ``lookback_ms`` of
+   its own rows (a room whose touched segment reaches the edge of that range
+   is reloaded whole);
+3. cuts them into segments at gaps longer than the tolerance and recomputes
+   the batch job on the segments that contain new rows;
+4. writes the new outputs of those segments as a version, plus tombstones
+   for earlier outputs of the same segments that no longer exist.
+
+The latest version of every output key then equals the batch job over all
+rows received so far, whatever the batch split, lateness or restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roomsense.operators.segments import with_segments
+from roomsense.session import cut_lineage
+from roomsense.streaming import engine as E
+
+DEFAULT_LOOKBACK_MS = 3_600_000
+
+
+def recompute_segments(batch_rows: DataFrame, stored_rows: DataFrame, outputs_folder: str, batch_id: int, *,
+                       gap_ms: int, order: Sequence[str], job: Callable[[DataFrame], DataFrame],
+                       out_keys: Sequence[str], out_columns: Sequence[str],
+                       lookback_ms: int = DEFAULT_LOOKBACK_MS) -> None:
+    """Recompute ``job`` on the segments touched by ``batch_rows`` and write a version.
+
+    ``stored_rows`` holds every row received so far (the batch included);
+    both carry ``room_id`` and ``ts_ms``.  ``job`` maps rows to outputs with
+    ``room_id``, ``ts_ms`` and ``out_keys``.
+    """
+    spark = batch_rows.sparkSession
+    span = batch_rows.groupBy("room_id").agg(F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"))
+    span = span.select("room_id", (F.col("_lo") - lookback_ms).alias("_range_lo"),
+                       (F.col("_hi") + lookback_ms).alias("_range_hi"), "_lo", "_hi")
+    order_cols = [F.col(c) for c in order]
+
+    def segments_of(rows: DataFrame) -> DataFrame:
+        return with_segments(rows, key="room_id", ts="ts_ms", order=order_cols, gap_ms=gap_ms)
+
+    near = stored_rows.join(span, "room_id", "inner") \
+        .filter(F.col("ts_ms").between(F.col("_range_lo"), F.col("_range_hi")))
+    near_seg = cut_lineage(segments_of(near.drop("_lo", "_hi")))
+    seg_span = near_seg.groupBy("room_id", "segment_start").agg(
+        F.max("ts_ms").alias("_seg_end"), F.first("_range_lo").alias("_range_lo"),
+        F.first("_range_hi").alias("_range_hi"))
+    new_keys = batch_rows.select("room_id", "ts_ms").distinct()
+    touched = near_seg.join(new_keys, ["room_id", "ts_ms"], "left_semi").select("room_id", "segment_start").distinct()
+    touched = touched.join(seg_span, ["room_id", "segment_start"])
+    unsafe = touched.filter((F.col("segment_start") <= F.col("_range_lo") + gap_ms)
+                            | (F.col("_seg_end") >= F.col("_range_hi") - gap_ms)).select("room_id").distinct()
+    safe_rows = near_seg.join(unsafe, "room_id", "left_anti").drop("_range_lo", "_range_hi")
+    full_rows = segments_of(stored_rows.join(unsafe, "room_id", "left_semi"))
+    rows = safe_rows.select(*full_rows.columns).unionByName(full_rows)
+    touched_all = rows.join(new_keys, ["room_id", "ts_ms"], "left_semi").select("room_id", "segment_start").distinct()
+    work = cut_lineage(rows.join(touched_all, ["room_id", "segment_start"], "left_semi").drop("segment_start"))
+    bounds = work.groupBy("room_id").agg(F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"))
+    fresh = cut_lineage(job(work).select(*out_columns))
+    if E.path_exists(spark, outputs_folder):
+        old = spark.read.parquet(outputs_folder).join(bounds, "room_id") \
+            .filter(F.col("ts_ms").between(F.col("_lo"), F.col("_hi")))
+        old = E.latest(old, out_keys, out_columns)
+        seg_rows = work.select("room_id", "ts_ms").distinct()
+        old = old.join(seg_rows, ["room_id", "ts_ms"], "left_semi")
+        gone = old.join(fresh.select(*out_keys), list(out_keys), "left_anti").withColumn(E.TOMBSTONE, F.lit(True))
+    else:
+        gone = None
+    version = fresh.withColumn(E.TOMBSTONE, F.lit(False))
+    if gone is not None:
+        version = version.unionByName(gone)
+    E.write_version(version, outputs_folder, batch_id)
+
+
+def current_outputs(spark, outputs_folder: str, out_keys: Sequence[str], out_columns: Sequence[str]) -> DataFrame:
+    """The latest version of every output key, tombstones removed."""
+    return E.latest(spark.read.parquet(outputs_folder), out_keys, out_columns)
+
