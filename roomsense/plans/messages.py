@@ -125,3 +125,8 @@ def combine_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room: sensor rows in, complete and partial cycles out."""
     return CB.combine_outcomes(_sensor_rows(spark, data_dir, materialize=True))
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message a strict decoder rejects: coordinates, value and reason."""
+    return M.rejected(_all_accepted_strict(spark, data_dir))
