@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsense.session import cut_lineage
@@ -49,3 +49,23 @@ def with_key_position(df: DataFrame, *, key: str, ts: str, order: Sequence[str],
     counts = counts.select(key, "_pb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = rows.join(counts, [key, "_pb"], "inner")
     return out.select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))
+
+
+def with_previous(df: DataFrame, *, key: str, order: Sequence[str], bucket: Column, value: str,
+                  out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same ``key`` in
+    ``order`` order (null for a key's first row).
+
+    ``bucket`` must be monotone in ``order`` (for example an hour of the order
+    timestamp).  Rows are ordered inside (key, bucket) partitions; the first
+    row of a bucket takes the last value of the key's previous non-empty
+    bucket from a one-row-per-bucket summary, so a hot key is split across tasks.
+    """
+    rows = df.withColumn("_vb", bucket)
+    w = Window.partitionBy(key, "_vb").orderBy(*[F.col(c) for c in order])
+    rows = rows.withColumn("_local_prev", F.lag(value).over(w)).withColumn("_vrn", F.row_number().over(w))
+    last = rows.groupBy(key, "_vb").agg(F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_last"))
+    carry = last.select(key, "_vb", F.lag("_last").over(Window.partitionBy(key).orderBy("_vb")).alias("_carry"))
+    joined = rows.join(carry, [key, "_vb"], "inner")
+    prev = F.when(F.col("_vrn") == 1, F.col("_carry")).otherwise(F.col("_local_prev"))
+    return joined.select(*df.columns, prev.alias(out))
