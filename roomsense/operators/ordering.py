@@ -33,7 +33,7 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "seq") -
 
 
 def with_key_position(df: DataFrame, *, key: str, ts: str, order: Sequence[str],
-                      name: str = "pos", bucket_ms: int = 3_600_000) -> DataFrame:
+                      name: str = "pos", bucket_ms: int = 60_000) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``key`` in
     ``order`` order (which must sort by ``ts`` first).
 

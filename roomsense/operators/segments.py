@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_MS = 10 * 60_000
+DEFAULT_BUCKET_MS = 60_000
 
 
 def with_segments(df: DataFrame, *, key: str, ts: str, order: Sequence[Column], gap_ms: int,
