@@ -46,24 +46,26 @@ def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
 def run_available(writer, checkpoint: str, available_now: bool = True, max_batches: int | None = None):
     """Start a query on everything available and wait for it to finish.
 
-    With ``max_batches`` the query is stopped after that many micro-batches
-    instead (used to stop a job part-way and resume it later).
+    With ``max_batches`` the query instead runs that many micro-batches and
+    stops between batches (used to stop a job part-way and resume it later):
+    each start fires one trigger immediately and the next trigger is far
+    away, so the stop never interrupts a batch in flight.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if max_batches is None:
         query = writer.trigger(availableNow=available_now).start()
         query.awaitTermination()
         return query
-    query = writer.trigger(processingTime="0 seconds").start()
-    try:
-        while True:
-            progress = query.recentProgress
-            done = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
-            if done >= max_batches or not query.isActive:
-                break
-            query.awaitTermination(0.5)
-    finally:
-        query.stop()
+    query = None
+    for _ in range(max_batches):
+        query = writer.trigger(processingTime="1 hour").start()
+        try:
+            while query.isActive and not query.recentProgress:
+                query.awaitTermination(0.2)
+            while query.isActive and query.status.get("isTriggerActive"):
+                query.awaitTermination(0.2)
+        finally:
+            query.stop()
     return query
 
 

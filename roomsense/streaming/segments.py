@@ -51,7 +51,12 @@ def recompute_segments(batch_rows: DataFrame, stored_rows: DataFrame, outputs_fo
     def segments_of(rows: DataFrame) -> DataFrame:
         return with_segments(rows, key="room_id", ts="ts_ms", order=order_cols, gap_ms=gap_ms)
 
-    near = stored_rows.join(span, "room_id", "inner") \
+    limits = span.agg(F.min("_range_lo").alias("lo"), F.max("_range_hi").alias("hi")).first()
+    if limits is None or limits["lo"] is None:
+        return
+    # Literal bounds reach the Parquet scan, so only files near the batch are read.
+    near = stored_rows.filter(F.col("ts_ms").between(limits["lo"], limits["hi"])) \
+        .join(span, "room_id", "inner") \
         .filter(F.col("ts_ms").between(F.col("_range_lo"), F.col("_range_hi")))
     near_seg = cut_lineage(segments_of(near.drop("_lo", "_hi")))
     seg_span = near_seg.groupBy("room_id", "segment_start").agg(
@@ -63,15 +68,20 @@ def recompute_segments(batch_rows: DataFrame, stored_rows: DataFrame, outputs_fo
     unsafe = touched.filter((F.col("segment_start") <= F.col("_range_lo") + gap_ms)
                             | (F.col("_seg_end") >= F.col("_range_hi") - gap_ms)).select("room_id").distinct()
     safe_rows = near_seg.join(unsafe, "room_id", "left_anti").drop("_range_lo", "_range_hi")
-    full_rows = segments_of(stored_rows.join(unsafe, "room_id", "left_semi"))
-    rows = safe_rows.select(*full_rows.columns).unionByName(full_rows)
+    if unsafe.isEmpty():
+        rows = safe_rows
+    else:
+        # A touched segment reaches the edge of the loaded range: reload those rooms whole.
+        full_rows = segments_of(stored_rows.join(unsafe, "room_id", "left_semi"))
+        rows = safe_rows.select(*full_rows.columns).unionByName(full_rows)
     touched_all = rows.join(new_keys, ["room_id", "ts_ms"], "left_semi").select("room_id", "segment_start").distinct()
     work = cut_lineage(rows.join(touched_all, ["room_id", "segment_start"], "left_semi").drop("segment_start"))
     bounds = work.groupBy("room_id").agg(F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"))
     fresh = cut_lineage(job(work).select(*out_columns))
     if E.path_exists(spark, outputs_folder):
-        old = spark.read.parquet(outputs_folder).join(bounds, "room_id") \
-            .filter(F.col("ts_ms").between(F.col("_lo"), F.col("_hi")))
+        total = bounds.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+        old = spark.read.parquet(outputs_folder).filter(F.col("ts_ms").between(total["lo"], total["hi"])) \
+            .join(bounds, "room_id").filter(F.col("ts_ms").between(F.col("_lo"), F.col("_hi")))
         old = E.latest(old, out_keys, out_columns)
         seg_rows = work.select("room_id", "ts_ms").distinct()
         old = old.join(seg_rows, ["room_id", "ts_ms"], "left_semi")
