@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Optional fallback for ``spark.checkpoint.dir`` when a session was built
+# without it; it must name a folder shared by the cluster.
+CHECKPOINT_ENV = "ROOMSENSE_CHECKPOINT_DIR"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -37,10 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that write tables, cut lineage or keep streaming checkpoints put them
     here, because it is the folder every executor of the cluster can reach.
+    Falls back to the SparkContext checkpoint folder, then to the
+    ``ROOMSENSE_CHECKPOINT_DIR`` environment variable.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = os.environ.get(CHECKPOINT_ENV)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
