@@ -37,9 +37,14 @@ def spectral_scores(spark: SparkSession, data_dir: str, demean: bool = False,
     return D.spectral_scores(tables.room_readings(spark, data_dir), demean=demean, threshold=threshold)
 
 
-def occupancy_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupancy windows as stored records (time, room, means, presence)."""
-    return D.occupancy_to_records(tables.room_readings(spark, data_dir))
+def occupancy_to_records(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Occupancy windows as stored records (time, room, means, presence),
+    appended once to a record log keyed by room and time."""
+    from roomsense.session import checkpoint_root
+    from roomsense.sinks.records import append_keyed, stable_key
+    log_path = log_path or f"{checkpoint_root(spark)}/roomsense/occupancy_records/{stable_key(data_dir)}"
+    records = D.occupancy_to_records(tables.room_readings(spark, data_dir))
+    return append_keyed(records, log_path, ["room", "time"])
 
 
 def room_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:

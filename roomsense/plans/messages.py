@@ -11,7 +11,8 @@ from roomsense.operators import dedupe as DD
 from roomsense.operators import detectors as D
 from roomsense.operators import profiling as PR
 from roomsense.operators import pairing as P
-from roomsense.session import cut_lineage
+from roomsense.session import cut_lineage, new_work_dir
+from roomsense.sinks.splits import write_split
 from roomsense.sources import messages as M
 
 
@@ -22,19 +23,26 @@ def _sensor_rows(spark: SparkSession, data_dir: str, materialize: bool = False)
     return cut_lineage(rows) if materialize else rows
 
 
+def _split(spark: SparkSession, decoded: DataFrame, job: str) -> DataFrame:
+    """Write rejects (coordinates, value, reason) and return accepted rows."""
+    return write_split(decoded, new_work_dir(spark, job), M.DECODED_COLUMNS,
+                       [*M.COORDINATES, "value", "reason"])
+
+
 def ingest_typed_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows of the strict sensor-topic decoder."""
-    return M.accepted(M.decode_sensor_json(tables.sensor_messages(spark, data_dir)))
+    """Accepted rows of the strict sensor-topic decoder; rejects are written aside."""
+    return _split(spark, M.decode_sensor_json(tables.sensor_messages(spark, data_dir)), "typed_json")
 
 
 def ingest_reading_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows of the strict wide-reading decoder."""
-    return M.accepted(M.decode_reading_json(tables.sensor_messages(spark, data_dir)))
+    """Accepted rows of the strict wide-reading decoder; rejects are written aside."""
+    return _split(spark, M.decode_reading_json(tables.sensor_messages(spark, data_dir)), "reading_json")
 
 
 def ingest_lenient_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-malformed rows of the lenient decoder over all topics."""
-    return M.accepted(M.decode_lenient_json(tables.sensor_messages(spark, data_dir)))
+    """Non-malformed rows of the lenient decoder over all topics; malformed
+    messages are written aside."""
+    return _split(spark, M.decode_lenient_json(tables.sensor_messages(spark, data_dir)), "lenient_json")
 
 
 def union_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

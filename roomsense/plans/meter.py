@@ -11,9 +11,14 @@ from roomsense.session import new_work_dir
 from roomsense.sources import meter as MT
 
 
-def read_meter_csv(spark: SparkSession, data_dir: str, time_unit: str = "s") -> DataFrame:
-    """Typed meter rows; rows whose time is not whole are left out."""
-    return MT.read_meter_csv(tables.meter_rows(spark, data_dir), time_unit)
+def read_meter_csv(spark: SparkSession, data_dir: str, time_unit: str = "s", folder: str | None = None) -> DataFrame:
+    """Typed meter rows; rows whose time is not whole are left out and counted."""
+    folder = folder or new_work_dir(spark, "meter_csv")
+    parsed = MT.parse_meter_rows(tables.meter_rows(spark, data_dir), time_unit)
+    parsed.write.parquet(f"{folder}/parsed")
+    stored = spark.read.parquet(f"{folder}/parsed")
+    stored.agg(F.count(F.when(F.col("rejected"), 1)).alias("rejected_rows")).write.json(f"{folder}/skipped_rows")
+    return stored.filter(~F.col("rejected")).select(*MT.METER_COLUMNS)
 
 
 def split_sensors(spark: SparkSession, data_dir: str, room: str = "room1") -> DataFrame:

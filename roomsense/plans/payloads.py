@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from roomsense import tables
 from roomsense.operators import detectors as D
+from roomsense.session import new_work_dir
 from roomsense.sources import payloads as PL
 
 
-def ingest_reading_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded readings of every well-formed payload, batches unpacked."""
-    return PL.readings_of(PL.decode_payloads(tables.reading_payloads(spark, data_dir)))
+def ingest_reading_payloads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Decoded readings of every well-formed payload, batches unpacked; null
+    or ill-formed payloads are written aside with a reason."""
+    folder = folder or new_work_dir(spark, "payloads")
+    PL.decode_payloads(tables.reading_payloads(spark, data_dir)).write.parquet(f"{folder}/decoded")
+    decoded = spark.read.parquet(f"{folder}/decoded")
+    PL.rejects_of(decoded).write.parquet(f"{folder}/rejects")
+    return PL.readings_of(decoded)
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomsense import tables
 from roomsense.operators import records as R
-from roomsense.session import checkpoint_root, new_work_dir
+from roomsense.session import checkpoint_root, cut_lineage, new_work_dir
 from roomsense.sinks import records as S
 
 MIN_TIME = -(2 ** 63)
@@ -19,8 +19,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted store requests as typed records."""
-    return R.validate_records(_requests(spark, data_dir))
+    """Accepted store requests as typed records; rejected bodies are written
+    aside with their reason."""
+    from roomsense.sinks.splits import write_split
+    from roomsense.sources.requests import validate_store_bodies
+    return write_split(validate_store_bodies(_requests(spark, data_dir)), new_work_dir(spark, "validated"),
+                       ["request_id", *R.RECORD_FIELDS], ["request_id", "body", "reason"])
 
 
 def append_records(spark: SparkSession, data_dir: str, log_path: str | None = None,
@@ -50,9 +54,25 @@ def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_records(_requests(spark, data_dir))
 
 
-def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well-formed delete with whether its time was held."""
-    return R.delete_outcomes(_requests(spark, data_dir))
+def delete_records(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Each well-formed delete with whether its time was held.
+
+    The keyed store is kept as versioned rows: every accepted record and every
+    delete that found its time is written as an upsert or a tombstone, in
+    request order, so the current store is the latest non-tombstone per time.
+    """
+    requests = _requests(spark, data_dir)
+    outcomes = cut_lineage(R.delete_outcomes(requests))
+    store_path = store_path or new_work_dir(spark, "keyed_store")
+    versions = R.validate_records(requests).join(requests.select("request_id", "received_at"), "request_id") \
+        .select("time", "request_id", "received_at", *R.RECORD_FIELDS[1:], F.lit(False).alias("_deleted"))
+    tombstones = outcomes.filter("found").join(requests.select("request_id", "received_at"), "request_id") \
+        .select("time", "request_id", "received_at",
+                *[F.lit(None).cast(t).alias(c) for c, t in (("room", "string"), ("temperature", "double"),
+                                                             ("humidity", "double"), ("person_present", "boolean"))],
+                F.lit(True).alias("_deleted"))
+    versions.unionByName(tombstones).write.parquet(store_path)
+    return outcomes
 
 
 def record_store_state(spark: SparkSession, data_dir: str) -> DataFrame:

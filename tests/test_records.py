@@ -148,3 +148,35 @@ def test_latest_records_counts_versions(case):
     total = R.validate_records(df).count()
     assert sum(r["versions"] for r in latest) == total
     assert len({r["time"] for r in latest}) == len(latest)
+
+
+def test_append_is_idempotent_and_exports_csv(spark, small_dir, tmp_path):
+    from roomsense.plans import records as jobs
+    log_path, csv_path = str(tmp_path / "log"), str(tmp_path / "csv")
+    first = jobs.append_records(spark, small_dir, log_path, csv_path).count()
+    second = jobs.append_records(spark, small_dir, log_path, csv_path).count()
+    assert first == second == R.validate_records(service_requests(spark, small_dir)).count()
+    csv = spark.read.option("header", True).csv(csv_path)
+    assert csv.columns == ["time", "room", "temperature", "humidity", "person_present"]
+    assert csv.count() == first
+
+
+def test_keyed_store_versions_match_final_state(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from roomsense.plans import records as jobs
+    path = str(tmp_path / "store")
+    jobs.delete_records(spark, small_dir, store_path=path).count()
+    versions = spark.read.parquet(path)
+    latest = versions.groupBy("time").agg(F.max_by(F.struct("_deleted", "request_id"),
+                                                   F.struct("received_at", "request_id")).alias("v"))
+    held = {r["time"]: r["v"]["request_id"] for r in latest.filter(~F.col("v._deleted")).collect()}
+    state = {r["time"]: r["request_id"] for r in R.record_store_state(service_requests(spark, small_dir)).collect()}
+    assert held == state
+
+
+def test_occupancy_records_append_once(spark, small_dir, tmp_path):
+    from roomsense.plans import archive
+    path = str(tmp_path / "occ")
+    a = archive.occupancy_to_records(spark, small_dir, log_path=path).count()
+    b = archive.occupancy_to_records(spark, small_dir, log_path=path).count()
+    assert a == b > 0
