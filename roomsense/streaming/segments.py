@@ -43,6 +43,11 @@ def recompute_segments(batch_rows: DataFrame, stored_rows: DataFrame, outputs_fo
     ``room_id``, ``ts_ms`` and ``out_keys``.
     """
     spark = batch_rows.sparkSession
+    if not E.path_exists(spark, outputs_folder):
+        # Nothing was emitted yet, so every stored row is new: recompute them all.
+        fresh = job(stored_rows).select(*out_columns)
+        E.write_version(fresh.withColumn(E.TOMBSTONE, F.lit(False)), outputs_folder, batch_id)
+        return
     span = batch_rows.groupBy("room_id").agg(F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"))
     span = span.select("room_id", (F.col("_lo") - lookback_ms).alias("_range_lo"),
                        (F.col("_hi") + lookback_ms).alias("_range_hi"), "_lo", "_hi")
