@@ -139,7 +139,7 @@ def fence(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter through deterministic projections by inlining
     their expressions; a filter on a decoded column would then re-parse the
-    payload once per reference, below any repartitioning.  Filters are not
+    payload once per use, below any repartitioning.  Filters are not
     pushed below a generator over its own output, so each row is passed
     through ``inline`` of a one-element array, which costs one struct per row.
     """

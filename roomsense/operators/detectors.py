@@ -263,7 +263,7 @@ def spectral_anomalies(readings: DataFrame, length_ms: int = 15 * MINUTE_MS,
                                            "anomaly", "max_abs_z")
 
 
-# Reference SQL (DuckDB dialect) over a ``room_readings`` table, used by the
+# Equivalent SQL (DuckDB dialect) over a ``room_readings`` table, used by the
 # tests to check the detectors with another engine and formulation.
 WINDOW_AVERAGES_SQL = """
 SELECT room_id,

@@ -1,4 +1,4 @@
-"""Message decoders against a reference decoder built on the json module."""
+"""Message decoders against an independent decoder built on the json module."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def strict(topic, value, allowed, measures, missing_zero):
     return None, (obj["roomId"], ts, vals)
 
 
-def reference_sensor(row):
+def expected_sensor(row):
     measures = MEASURES[row.topic]
     reason, out = strict(row.topic, row.value, ("roomId", "timestamp", *measures), measures, True)
     if reason:
@@ -77,7 +77,7 @@ def reference_sensor(row):
     return None, (room, ts, vals.get("temperature"), vals.get("humidity"), vals.get("use"), vals.get("gen"))
 
 
-def reference_reading(row):
+def expected_reading(row):
     keys = ("roomId", "timestamp", "temperature", "humidity", "use", "gen", "energyConsumption")
     reason, out = strict(row.topic, row.value, keys, keys[2:], False)
     if reason:
@@ -110,7 +110,7 @@ def test_strict_sensor_decoder(messages):
     expected = {}
     for r in pdf.itertuples():
         if r.topic in MEASURES:
-            expected[(r.topic, r.kafka_partition, r.kafka_offset)] = reference_sensor(r)
+            expected[(r.topic, r.kafka_partition, r.kafka_offset)] = expected_sensor(r)
     assert got.keys() == expected.keys()
     bad = [k for k in expected if got[k] != expected[k]]
     assert not bad, [(k, got[k], expected[k]) for k in bad[:5]]
@@ -121,7 +121,7 @@ def test_strict_reading_decoder(messages):
     got = {(r.kafka_partition, r.kafka_offset): (r.reason, None if r.reason else _clean(
         (r.room_id, r.ts_ms, r.temperature, r.humidity, r.use_kw, r.gen_kw)))
         for r in M.decode_reading_json(df).collect()}
-    expected = {(r.kafka_partition, r.kafka_offset): reference_reading(r)
+    expected = {(r.kafka_partition, r.kafka_offset): expected_reading(r)
                 for r in pdf.itertuples() if r.topic == "room_data_topic"}
     assert got == expected
 

@@ -1,4 +1,4 @@
-"""Windowed detectors: fixture edge cases, DuckDB SQL and sequential folds."""
+"""Windowed detectors: edge cases, DuckDB SQL and sequential folds."""
 
 from __future__ import annotations
 
