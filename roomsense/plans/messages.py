@@ -117,7 +117,8 @@ def approx_active_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room and topic: messages arriving behind a 20 s watermark."""
     decoded = M.decode_sensor_json(tables.sensor_messages(spark, data_dir))
-    return PR.late_message_report(M.accepted_with_value(decoded))
+    # The report scans its input twice (bucket sizing, then the report itself).
+    return PR.late_message_report(cut_lineage(M.accepted_with_value(decoded)))
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
