@@ -69,6 +69,11 @@ def run_available(writer, checkpoint: str, available_now: bool = True, max_batch
     return query
 
 
+def start_continuous(writer, checkpoint: str, interval: str = "10 seconds"):
+    """Start a long-running query that fires every ``interval`` and return it."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows as version ``batch_id`` (idempotent on replay)."""
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
