@@ -7,6 +7,7 @@ import re
 from urllib.parse import parse_qs
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomsense.operators import records as R
 from roomsense.sources.requests import parse_requests
@@ -180,3 +181,16 @@ def test_occupancy_records_append_once(spark, small_dir, tmp_path):
     a = archive.occupancy_to_records(spark, small_dir, log_path=path).count()
     b = archive.occupancy_to_records(spark, small_dir, log_path=path).count()
     assert a == b > 0
+
+
+def test_extreme_retrieve_bounds(spark):
+    # Made-up requests with bounds at the ends of the bigint range.
+    rows = [(1, "2026-03-02 00:00:01", "POST", "/store", None, '{"time": 1000, "room": "a"}'),
+            (2, "2026-03-02 00:00:02", "POST", "/store", None, '{"time": -5, "room": "b"}'),
+            (3, "2026-03-02 00:00:03", "GET", "/retrieve", "time_start=-9223372036854775808&time_end=9223372036854775807", None),
+            (4, "2026-03-02 00:00:04", "GET", "/retrieve", "time_start=0&time_end=9223372036854775807", None),
+            (5, "2026-03-02 00:00:05", "GET", "/retrieve", "time_start=2000&time_end=100", None)]
+    df = spark.createDataFrame(rows, "request_id long, received_at string, method string, path string, "
+                                     "query string, body string").withColumn("received_at", F.to_timestamp("received_at"))
+    got = {r["request_id"]: r["matched"] for r in R.retrieve_matches(parse_requests(df)).collect()}
+    assert got == {3: 2, 4: 1, 5: 0}
