@@ -48,3 +48,16 @@ def test_meter_readings_recover_rows(spark, small_dir):
     distinct = rows.select("meter_serial", "ts_ms").distinct().count()
     assert counts.get(P.MATCHED, 0) == distinct
     assert sum(counts.values()) <= rows.count() * 2
+
+
+def test_reads_headered_csv_files(spark, tmp_path):
+    # A small made-up export in the CSV layout the meters write.
+    text = ("time,use_kw,gen_kw,temperature,humidity,pressure,summary,meter_serial,note\n"
+            "1772411965,0.5,0.0,3.2,85.2,1012.4,light rain,MTR-1,\n"
+            "1772412025,nan,,2.6,80.1,1016.9,clear,MTR-1,\n"
+            "total,,,,,,,,\n")
+    (tmp_path / "export.csv").write_text(text)
+    rows = MT.read_meter_csv_files(spark, str(tmp_path))
+    out = MT.read_meter_csv(rows, "s").orderBy("ts_ms").collect()
+    assert [(r.ts_ms, r.use_kw, r.gen_kw) for r in out] == [(1772411965000, 0.5, 0.0), (1772412025000, None, None)]
+    assert MT.count_rejected(rows).first().rejected_rows == 1
