@@ -70,6 +70,14 @@ def room_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("room_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
+# Equivalent SQL (DuckDB dialect) over ``room_readings``, used by the tests.
+COMPLETE_READINGS_SQL = """
+SELECT reading_id, room_id,
+       temperature IS NOT NULL AND humidity IS NOT NULL AND use_kw IS NOT NULL AND gen_kw IS NOT NULL AS complete
+FROM room_readings
+"""
+
+
 def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings that carry all four measures (NaN counts as present)."""
     r = tables.room_readings(spark, data_dir)
