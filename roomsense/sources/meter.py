@@ -125,3 +125,37 @@ def publish_messages(messages: DataFrame, folder: str) -> None:
     """
     messages.select("topic", "value").write.mode("errorifexists") \
         .option("compression", "gzip").partitionBy("topic").text(folder)
+
+
+# Equivalent SQL (DuckDB dialect) over ``meter_rows``, used by the tests.
+_NUMBER_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               "THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+_TIME_SQL = ("CASE WHEN regexp_full_match(trim(time), '[+-]?[0-9]+(\\.0*)?') "
+             "THEN TRY_CAST(regexp_replace(trim(time), '\\.0*$', '') AS BIGINT) END")
+
+READ_METER_CSV_SQL = f"""
+SELECT ts_ms, temperature, humidity, use_kw, gen_kw, pressure, summary, meter_serial FROM (
+  SELECT {_TIME_SQL} * 1000 AS ts_ms,
+         {_NUMBER_SQL.format(c='temperature')} AS temperature,
+         {_NUMBER_SQL.format(c='humidity')} AS humidity,
+         {_NUMBER_SQL.format(c='use_kw')} AS use_kw,
+         {_NUMBER_SQL.format(c='gen_kw')} AS gen_kw,
+         pressure, summary, meter_serial
+  FROM meter_rows) WHERE ts_ms IS NOT NULL
+"""
+
+SPLIT_SENSORS_SQL = f"""
+WITH m AS (
+  SELECT {_TIME_SQL} AS ts_ms,
+         {_NUMBER_SQL.format(c='temperature')} AS temperature,
+         {_NUMBER_SQL.format(c='humidity')} AS humidity,
+         {_NUMBER_SQL.format(c='use_kw')} AS use_kw,
+         {_NUMBER_SQL.format(c='gen_kw')} AS gen_kw
+  FROM meter_rows)
+SELECT 'temperature' AS sensor, 'room1' AS room_id, ts_ms, temperature, NULL::DOUBLE AS humidity,
+       NULL::DOUBLE AS use_kw, NULL::DOUBLE AS gen_kw FROM m WHERE ts_ms IS NOT NULL
+UNION ALL
+SELECT 'humidity', 'room1', ts_ms, NULL, humidity, NULL, NULL FROM m WHERE ts_ms IS NOT NULL
+UNION ALL
+SELECT 'energy', 'room1', ts_ms, NULL, NULL, use_kw, gen_kw FROM m WHERE ts_ms IS NOT NULL
+"""
