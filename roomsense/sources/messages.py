@@ -207,3 +207,80 @@ def decode_lenient_json(messages: DataFrame) -> DataFrame:
 def sensor_rows(messages: DataFrame) -> DataFrame:
     """Accepted rows of the three sensor topics (strict), as sparse readings."""
     return accepted(decode_sensor_json(messages))
+
+
+# Equivalent SQL (DuckDB dialect, its own JSON functions) over ``sensor_messages``:
+# strict decoding of the three sensor topics, used by the tests.
+_NUM_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+_PLAIN = r"'-?[0-9]+(\.[0-9]+)?'"
+
+
+def _sql_number(key: str) -> str:
+    t = f"json_type(v, '$.{key}')"
+    s = f"json_extract_string(v, '$.{key}')"
+    return (f"CASE WHEN {t} IN {_NUM_TYPES} THEN TRY_CAST({s} AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, {_PLAIN}) THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+def _sql_bad(key: str) -> str:
+    t = f"json_type(v, '$.{key}')"
+    return f"({t} IS NOT NULL AND {t} <> 'NULL' AND ({_sql_number(key)}) IS NULL)"
+
+
+_TS_T = "json_type(v, '$.timestamp')"
+_TS_S = "json_extract_string(v, '$.timestamp')"
+_TS_SQL = (f"CASE WHEN {_TS_T} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({_TS_S} AS BIGINT) "
+           f"WHEN {_TS_T} = 'VARCHAR' AND regexp_full_match({_TS_S}, '-?[0-9]+') THEN TRY_CAST({_TS_S} AS BIGINT) "
+           f"WHEN ({_sql_number('timestamp')}) = floor({_sql_number('timestamp')}) "
+           f"THEN TRY_CAST({_sql_number('timestamp')} AS BIGINT) END")
+
+TYPED_DECODE_SQL = f"""
+WITH m AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, CASE WHEN json_valid(value) THEN value END AS v,
+         CASE topic WHEN 'temperature_topic' THEN ['roomId', 'timestamp', 'temperature']
+                    WHEN 'humidity_topic' THEN ['roomId', 'timestamp', 'humidity']
+                    ELSE ['roomId', 'timestamp', 'use', 'gen'] END AS allowed
+  FROM sensor_messages WHERE topic IN ('temperature_topic', 'humidity_topic', 'energy_topic')
+), d AS (
+  SELECT *,
+    CASE WHEN v IS NULL OR json_type(v) <> 'OBJECT' THEN 'malformed'
+         WHEN len(list_filter(json_keys(v), lambda k: NOT list_contains(allowed, k))) > 0 THEN 'unknown_field'
+         WHEN coalesce(json_type(v, '$.roomId') <> 'VARCHAR', true) THEN 'no_room'
+         WHEN coalesce(json_type(v, '$.timestamp') = 'NULL', true) THEN 'no_time'
+         WHEN ({_TS_SQL}) IS NULL
+              OR (topic = 'temperature_topic' AND {_sql_bad('temperature')})
+              OR (topic = 'humidity_topic' AND {_sql_bad('humidity')})
+              OR (topic = 'energy_topic' AND ({_sql_bad('use')} OR {_sql_bad('gen')})) THEN 'bad_number'
+    END AS reason
+  FROM m
+)
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN reason IS NULL THEN json_extract_string(v, '$.roomId') END AS room_id,
+       CASE WHEN reason IS NULL THEN {_TS_SQL} END AS ts_ms,
+       CASE WHEN reason IS NULL AND topic = 'temperature_topic' THEN coalesce({_sql_number('temperature')}, 0.0) END
+         AS temperature,
+       CASE WHEN reason IS NULL AND topic = 'humidity_topic' THEN coalesce({_sql_number('humidity')}, 0.0) END
+         AS humidity,
+       CASE WHEN reason IS NULL AND topic = 'energy_topic' THEN coalesce({_sql_number('use')}, 0.0) END AS use_kw,
+       CASE WHEN reason IS NULL AND topic = 'energy_topic' THEN coalesce({_sql_number('gen')}, 0.0) END AS gen_kw,
+       reason, kafka_ts
+FROM d
+"""
+
+INGEST_TYPED_JSON_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, room_id, ts_ms, temperature, humidity, use_kw, gen_kw
+FROM ({TYPED_DECODE_SQL}) WHERE reason IS NULL
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH a AS (
+  SELECT room_id, topic, ts_ms,
+         max(ts_ms) OVER (ORDER BY kafka_ts, topic, kafka_partition, kafka_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM ({TYPED_DECODE_SQL}) WHERE reason IS NULL
+)
+SELECT room_id, topic, count(*) AS messages,
+       count(*) FILTER (WHERE ts_ms < high - 20000) AS late,
+       max(high - ts_ms) FILTER (WHERE ts_ms < high - 20000) AS max_lag_ms
+FROM a GROUP BY room_id, topic
+"""

@@ -187,3 +187,17 @@ def test_handmade_messages(spark):
     assert got[("temperature_topic", 8)][0] == "malformed"
     assert got[("temperature_topic", 9)][0] == "malformed"
     assert got[("humidity_topic", 1)][0] == "malformed"
+
+
+def test_strict_sensor_decoder_matches_sql(spark, small_dir, odd_dir):
+    import duckdb
+    from roomsense.tables import table_path
+    for folder in (small_dir, odd_dir):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{table_path(folder, 'sensor_messages')}')")
+        expected = {r[:3]: (r[9], r[3:9] if r[9] is None else None) for r in con.execute(M.TYPED_DECODE_SQL).fetchall()}
+        got = {(r.topic, r.kafka_partition, r.kafka_offset):
+               (r.reason, (r.room_id, r.ts_ms, r.temperature, r.humidity, r.use_kw, r.gen_kw) if r.reason is None else None)
+               for r in M.decode_sensor_json(sensor_messages(spark, folder)).collect()}
+        bad = [k for k in expected if got.get(k) != expected[k]]
+        assert not bad, [(k, got.get(k), expected[k]) for k in bad[:3]]
