@@ -139,3 +139,16 @@ def combine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message a strict decoder rejects: coordinates, value and reason."""
     return M.rejected(_all_accepted_strict(spark, data_dir))
+
+
+# Equivalent SQL (DuckDB dialect) of the jobs that pair raw messages, used by the tests.
+PAIR_TEMPERATURE_HUMIDITY_SQL = P.pair_temperature_humidity_sql(M.INGEST_TYPED_JSON_SQL)
+PAIR_ENERGY_SQL = P.pair_energy_sql(M.INGEST_TYPED_JSON_SQL)
+READINGS_WINDOW_AVERAGES_SQL = f"""
+SELECT room_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity, avg(use_kw) AS avg_use,
+       count(*) AS readings
+FROM (SELECT *, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS ws FROM ({PAIR_ENERGY_SQL}))
+GROUP BY room_id, ws
+"""
+READINGS_OCCUPANCY_SQL = D.OCCUPANCY_SQL.replace("FROM room_readings r", f"FROM ({PAIR_ENERGY_SQL}) r")

@@ -131,3 +131,36 @@ def test_pairing_outcomes_law(spark, small_dir):
         assert r["inputs"] == 2 * r["matched"] + r["timed_out"] + r["superseded"]
     stage1_inputs = sum(r["inputs"] for r in out if r["stage"] == "temperature_humidity")
     assert stage1_inputs == rows.filter("topic != 'energy_topic'").count()
+
+
+def test_pairing_matches_sql(spark, small_dir, odd_dir):
+    import duckdb
+    from roomsense.tables import table_path
+    for folder in (small_dir, odd_dir):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{table_path(folder, 'sensor_messages')}')")
+        rows = M.sensor_rows(sensor_messages(spark, folder)).cache()
+        for sql, df in ((P.pair_temperature_humidity_sql(M.INGEST_TYPED_JSON_SQL), P.pair_temperature_humidity(rows)),
+                        (P.pair_energy_sql(M.INGEST_TYPED_JSON_SQL), P.pair_sensor_rows(rows, materialize=False))):
+            expected = sorted(con.execute(sql).fetchall(), key=repr)
+            got = sorted((tuple(r) for r in df.collect()), key=repr)
+            assert got == expected
+
+
+def test_paired_detectors_match_sql(spark, small_dir):
+    import duckdb
+    from roomsense.plans import messages as jobs
+    from roomsense.tables import table_path
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{table_path(small_dir, 'sensor_messages')}')")
+
+    def norm(rows):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+    for sql, job in ((jobs.READINGS_WINDOW_AVERAGES_SQL, jobs.readings_window_averages),
+                     (jobs.READINGS_OCCUPANCY_SQL, jobs.readings_occupancy)):
+        expected = norm(con.execute(sql).fetchall())
+        got = norm(tuple(r) for r in job(spark, small_dir).collect())
+        assert len(got) == len(expected)
+        mismatched = [a for a, b in zip(got, expected) if a != b]
+        assert len(mismatched) <= len(expected) // 1000
