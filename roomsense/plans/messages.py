@@ -152,3 +152,15 @@ FROM (SELECT *, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS ws FROM ({PAIR_EN
 GROUP BY room_id, ws
 """
 READINGS_OCCUPANCY_SQL = D.OCCUPANCY_SQL.replace("FROM room_readings r", f"FROM ({PAIR_ENERGY_SQL}) r")
+READINGS_RAPID_CHANGES_SQL = D.RAPID_CHANGES_SQL.replace(
+    "FROM room_readings r", f"FROM ({PAIR_ENERGY_SQL}) r").replace(
+    "ORDER BY ts_ms, reading_id", "ORDER BY ts_ms, src_topic, src_partition, src_offset").replace(
+    "    ts_ms, reading_id\n", "    ts_ms, src_topic, src_partition, src_offset\n")
+SENSOR_TOPICS_SQL = """
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, value FROM sensor_messages
+WHERE topic IN ('temperature_topic', 'humidity_topic', 'energy_topic')
+"""
+EVENT_TIME_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, room_id, ts_ms, make_timestamp(ts_ms * 1000) AS event_time
+FROM ({M.INGEST_TYPED_JSON_SQL})
+"""

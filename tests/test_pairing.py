@@ -164,3 +164,19 @@ def test_paired_detectors_match_sql(spark, small_dir):
         assert len(got) == len(expected)
         mismatched = [a for a, b in zip(got, expected) if a != b]
         assert len(mismatched) <= len(expected) // 1000
+
+
+def test_paired_rapid_changes_match_sql(spark, small_dir):
+    import duckdb
+    from roomsense.plans import messages as jobs
+    from roomsense.tables import table_path
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{table_path(small_dir, 'sensor_messages')}')")
+
+    def norm(rows):
+        return sorted((tuple(round(v + 1e-9, 6) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+    expected = norm(con.execute(jobs.READINGS_RAPID_CHANGES_SQL).fetchall())
+    got = norm(tuple(r) for r in jobs.readings_rapid_changes(spark, small_dir).collect())
+    assert len(got) == len(expected)
+    assert sum(a != b for a, b in zip(got, expected)) <= len(expected) // 1000
