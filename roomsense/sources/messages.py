@@ -284,3 +284,61 @@ SELECT room_id, topic, count(*) AS messages,
        max(high - ts_ms) FILTER (WHERE ts_ms < high - 20000) AS max_lag_ms
 FROM a GROUP BY room_id, topic
 """
+
+READING_DECODE_SQL = f"""
+WITH m AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, value, CASE WHEN json_valid(value) THEN value END AS v
+  FROM sensor_messages WHERE topic = 'room_data_topic'
+), d AS (
+  SELECT *,
+    CASE WHEN v IS NULL OR json_type(v) <> 'OBJECT' THEN 'malformed'
+         WHEN len(list_filter(json_keys(v), lambda k: NOT list_contains(
+              ['roomId', 'timestamp', 'temperature', 'humidity', 'use', 'gen', 'energyConsumption'], k))) > 0
+           THEN 'unknown_field'
+         WHEN coalesce(json_type(v, '$.roomId') <> 'VARCHAR', true) THEN 'no_room'
+         WHEN coalesce(json_type(v, '$.timestamp') = 'NULL', true) THEN 'no_time'
+         WHEN ({_TS_SQL}) IS NULL OR {_sql_bad('temperature')} OR {_sql_bad('humidity')} OR {_sql_bad('use')}
+              OR {_sql_bad('gen')} OR {_sql_bad('energyConsumption')} THEN 'bad_number'
+    END AS reason,
+    list_position(json_keys(v), 'use') AS use_pos,
+    list_position(json_keys(v), 'energyConsumption') AS ec_pos
+  FROM m
+)
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN reason IS NULL THEN json_extract_string(v, '$.roomId') END AS room_id,
+       CASE WHEN reason IS NULL THEN {_TS_SQL} END AS ts_ms,
+       CASE WHEN reason IS NULL THEN {_sql_number('temperature')} END AS temperature,
+       CASE WHEN reason IS NULL THEN {_sql_number('humidity')} END AS humidity,
+       CASE WHEN reason IS NULL THEN
+         CASE WHEN coalesce(ec_pos, 0) > coalesce(use_pos, 0) THEN {_sql_number('energyConsumption')}
+              WHEN use_pos IS NOT NULL THEN {_sql_number('use')}
+              ELSE {_sql_number('energyConsumption')} END END AS use_kw,
+       CASE WHEN reason IS NULL THEN {_sql_number('gen')} END AS gen_kw,
+       reason, kafka_ts, value
+FROM d
+"""
+
+INGEST_READING_JSON_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, room_id, ts_ms, temperature, humidity, use_kw, gen_kw
+FROM ({READING_DECODE_SQL}) WHERE reason IS NULL
+"""
+
+_ALL_STRICT_SQL = f"""
+SELECT t.*, s.value FROM ({TYPED_DECODE_SQL}) t
+JOIN sensor_messages s USING (topic, kafka_partition, kafka_offset)
+UNION ALL
+SELECT * FROM ({READING_DECODE_SQL})
+"""
+
+MESSAGE_REJECTS_SQL = f"""
+SELECT topic, reason, count(*) AS messages,
+       count(DISTINCT CASE WHEN json_valid(value) AND json_type(value, '$.roomId') = 'VARCHAR'
+                           THEN json_extract_string(value, '$.roomId') END) AS rooms
+FROM ({_ALL_STRICT_SQL}) WHERE reason IS NOT NULL GROUP BY topic, reason
+"""
+
+ROOM_FEED_SUMMARY_SQL = f"""
+SELECT room_id, topic, count(*) AS messages, count(DISTINCT value) AS distinct_payloads,
+       min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM ({_ALL_STRICT_SQL}) WHERE reason IS NULL GROUP BY room_id, topic
+"""

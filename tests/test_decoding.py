@@ -201,3 +201,21 @@ def test_strict_sensor_decoder_matches_sql(spark, small_dir, odd_dir):
                for r in M.decode_sensor_json(sensor_messages(spark, folder)).collect()}
         bad = [k for k in expected if got.get(k) != expected[k]]
         assert not bad, [(k, got.get(k), expected[k]) for k in bad[:3]]
+
+
+def test_reading_decoder_and_reports_match_sql(spark, small_dir, odd_dir):
+    import duckdb
+    from roomsense.operators import profiling as PR
+    from roomsense.tables import table_path
+    for folder in (small_dir, odd_dir):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{table_path(folder, 'sensor_messages')}')")
+        msgs = sensor_messages(spark, folder)
+        decoded = M.decode_all_strict(msgs)
+        cases = ((M.INGEST_READING_JSON_SQL, M.accepted(M.decode_reading_json(msgs))),
+                 (M.MESSAGE_REJECTS_SQL, PR.message_rejects(decoded)),
+                 (M.ROOM_FEED_SUMMARY_SQL, PR.room_feed_summary(M.accepted_with_value(decoded))))
+        for sql, df in cases:
+            expected = sorted(con.execute(sql).fetchall(), key=repr)
+            got = sorted((tuple(r) for r in df.collect()), key=repr)
+            assert got == expected, sql[:80]
