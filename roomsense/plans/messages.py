@@ -164,3 +164,6 @@ EVENT_TIME_SQL = f"""
 SELECT topic, kafka_partition, kafka_offset, room_id, ts_ms, make_timestamp(ts_ms * 1000) AS event_time
 FROM ({M.INGEST_TYPED_JSON_SQL})
 """
+LENIENT_WINDOW_AVERAGES_SQL = D.WINDOW_AVERAGES_SQL.replace(
+    "FROM room_readings)",
+    f"FROM ({M.INGEST_LENIENT_JSON_SQL}) WHERE topic = 'room_data_topic' AND ts_ms IS NOT NULL)")

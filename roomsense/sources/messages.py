@@ -342,3 +342,38 @@ SELECT room_id, topic, count(*) AS messages, count(DISTINCT value) AS distinct_p
        min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
 FROM ({_ALL_STRICT_SQL}) WHERE reason IS NULL GROUP BY room_id, topic
 """
+
+
+def _sql_lenient(key: str, whole: bool = False) -> str:
+    t = f"json_type(v, '$.{key}')"
+    s = f"json_extract_string(v, '$.{key}')"
+    num = _sql_number(key)
+    if whole:
+        num = (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({s} AS BIGINT) "
+               f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '-?[0-9]+') THEN TRY_CAST({s} AS BIGINT) "
+               f"ELSE TRY_CAST(trunc({num}) AS BIGINT) END")
+        zero, one, kind = "0", "1", "BIGINT"
+    else:
+        zero, one, kind = "0.0", "1.0", "DOUBLE"
+    return (f"CASE WHEN {t} IS NULL THEN NULL::{kind} WHEN {t} = 'NULL' THEN {zero} "
+            f"WHEN ({_sql_number(key)}) IS NOT NULL THEN {num} "
+            f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN {one} ELSE {zero} END ELSE {zero} END")
+
+
+INGEST_LENIENT_JSON_SQL = f"""
+WITH m AS (
+  SELECT topic, kafka_partition, kafka_offset, CASE WHEN json_valid(value) THEN value END AS v
+  FROM sensor_messages
+)
+SELECT topic, kafka_partition, kafka_offset,
+  CASE WHEN json_type(v, '$.roomId') IS NULL THEN 'unknown'
+       WHEN json_type(v, '$.roomId') = 'NULL' THEN 'null'
+       WHEN json_type(v, '$.roomId') IN ('OBJECT', 'ARRAY') THEN ''
+       ELSE json_extract_string(v, '$.roomId') END AS room_id,
+  {_sql_lenient('timestamp', whole=True)} AS ts_ms,
+  {_sql_lenient('temperature')} AS temperature,
+  {_sql_lenient('humidity')} AS humidity,
+  {_sql_lenient('use')} AS use_kw,
+  {_sql_lenient('gen')} AS gen_kw
+FROM m WHERE v IS NOT NULL AND json_type(v) = 'OBJECT'
+"""

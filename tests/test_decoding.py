@@ -219,3 +219,21 @@ def test_reading_decoder_and_reports_match_sql(spark, small_dir, odd_dir):
             expected = sorted(con.execute(sql).fetchall(), key=repr)
             got = sorted((tuple(r) for r in df.collect()), key=repr)
             assert got == expected, sql[:80]
+
+
+def test_lenient_decoder_matches_sql(spark, small_dir, odd_dir):
+    import duckdb
+    from roomsense.plans import messages as jobs
+    from roomsense.tables import table_path
+    for folder in (small_dir, odd_dir):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{table_path(folder, 'sensor_messages')}')")
+        expected = sorted(con.execute(M.INGEST_LENIENT_JSON_SQL).fetchall(), key=repr)
+        got = sorted((tuple(r) for r in M.accepted(M.decode_lenient_json(sensor_messages(spark, folder))).collect()),
+                     key=repr)
+        assert got == expected
+        expected = sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                           for r in con.execute(jobs.LENIENT_WINDOW_AVERAGES_SQL).fetchall()), key=repr)
+        got = sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                      for r in jobs.lenient_window_averages(spark, folder).collect()), key=repr)
+        assert got == expected
