@@ -167,3 +167,4 @@ FROM ({M.INGEST_TYPED_JSON_SQL})
 LENIENT_WINDOW_AVERAGES_SQL = D.WINDOW_AVERAGES_SQL.replace(
     "FROM room_readings)",
     f"FROM ({M.INGEST_LENIENT_JSON_SQL}) WHERE topic = 'room_data_topic' AND ts_ms IS NOT NULL)")
+PAIRING_OUTCOMES_SQL = P.pairing_outcomes_sql(M.INGEST_TYPED_JSON_SQL)

@@ -46,20 +46,55 @@ def meter_readings(spark: SparkSession, data_dir: str, tolerance_ms: int = P.DEF
     """Meter rows through the sensor split and both pairing stages.
 
     Each meter's serial is its room (a missing serial is the room '').  Rows
-    of one side with equal room and time are interchangeable, so a hash of the
-    measures breaks ties.
+    of one side with equal room and time are interchangeable; ties are broken
+    by the number of measures a row carries, fewest first, so that of two
+    copies the fuller one is kept (an earlier same-side row is superseded),
+    then by the measures themselves.
     """
     meter = MT.read_meter_csv(tables.meter_rows(spark, data_dir), "s")
     split = MT.split_sensors(meter, F.coalesce(F.col("meter_serial"), F.lit("")))
-    tie = F.xxhash64("temperature", "humidity", "use_kw", "gen_kw")
-    rows = split.withColumn("_tie", tie)
-    left = rows.filter(F.col("sensor") == "temperature")
-    right = rows.filter(F.col("sensor") == "humidity")
+
+    def ties(df: DataFrame, first: str, second: str) -> DataFrame:
+        present = F.col(first).isNotNull().cast("int") + F.col(second).isNotNull().cast("int")
+        return df.withColumn("_tie_n", present).withColumn("_tie_a", F.coalesce(F.col(first), F.lit(0.0))) \
+            .withColumn("_tie_b", F.coalesce(F.col(second), F.lit(0.0)))
+
+    ties_cols = ["_tie_n", "_tie_a", "_tie_b"]
+    left = ties(split.filter(F.col("sensor") == "temperature"), "temperature", "humidity")
+    right = ties(split.filter(F.col("sensor") == "humidity"), "temperature", "humidity")
     th = P.pair_consuming(left, right, left_values=["temperature"], right_values=["humidity"],
-                          order_cols=["_tie"], tolerance_ms=tolerance_ms)
-    th = th.withColumn("_tie", F.xxhash64("temperature", "humidity"))
-    energy = rows.filter(F.col("sensor") == "energy")
-    out = P.pair_consuming(th.select("room_id", "ts_ms", "_tie", "temperature", "humidity"), energy,
-                           left_values=["temperature", "humidity"], right_values=["use_kw", "gen_kw"],
-                           order_cols=["_tie"], tolerance_ms=tolerance_ms)
+                          order_cols=ties_cols, tolerance_ms=tolerance_ms)
+    th = ties(th.select("room_id", "ts_ms", "temperature", "humidity"), "temperature", "humidity")
+    energy = ties(split.filter(F.col("sensor") == "energy"), "use_kw", "gen_kw")
+    out = P.pair_consuming(th, energy, left_values=["temperature", "humidity"], right_values=["use_kw", "gen_kw"],
+                           order_cols=ties_cols, tolerance_ms=tolerance_ms)
     return out.select("room_id", "ts_ms", "temperature", "humidity", "use_kw", "gen_kw", "outcome")
+
+
+def _meter_readings_sql() -> str:
+    split = f"SELECT coalesce(meter_serial, '') AS room_id, * EXCLUDE (meter_serial) FROM ({MT.READ_METER_CSV_SQL})"
+
+    def tie(x: str, y: str) -> str:
+        return (f"(({x}) IS NOT NULL)::INT + (({y}) IS NOT NULL)::INT AS o1, coalesce({x}, 0.0) AS o2, "
+                f"coalesce({y}, 0.0) AS o3")
+
+    first = P.pairing_sql(f"""
+SELECT room_id, ts_ms, 0 AS side, {tie('temperature', 'NULL::DOUBLE')}, NULL AS src_topic, NULL AS src_partition,
+       NULL AS src_offset, temperature AS a, NULL::DOUBLE AS b, NULL::DOUBLE AS c, NULL::DOUBLE AS d FROM ({split})
+UNION ALL
+SELECT room_id, ts_ms, 1, {tie('NULL::DOUBLE', 'humidity')}, NULL, NULL, NULL, NULL, NULL, humidity, NULL
+FROM ({split})
+""")
+    second = P.pairing_sql(f"""
+SELECT room_id, ts_ms, 0 AS side, {tie('a', 'c')}, NULL AS src_topic, NULL AS src_partition,
+       NULL AS src_offset, a, c AS b, NULL::DOUBLE AS c, NULL::DOUBLE AS d FROM ({first})
+UNION ALL
+SELECT room_id, ts_ms, 1, {tie('use_kw', 'gen_kw')}, NULL, NULL, NULL, NULL, NULL, use_kw, gen_kw FROM ({split})
+""")
+    return f"""
+SELECT room_id, ts_ms, a AS temperature, b AS humidity, c AS use_kw, d AS gen_kw, outcome FROM ({second})
+"""
+
+
+# Equivalent SQL (DuckDB dialect) over ``meter_rows``, used by the tests.
+METER_READINGS_SQL = _meter_readings_sql()

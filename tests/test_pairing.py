@@ -180,3 +180,18 @@ def test_paired_rapid_changes_match_sql(spark, small_dir):
     got = norm(tuple(r) for r in jobs.readings_rapid_changes(spark, small_dir).collect())
     assert len(got) == len(expected)
     assert sum(a != b for a, b in zip(got, expected)) <= len(expected) // 1000
+
+
+def test_outcomes_and_meter_pairing_match_sql(spark, small_dir):
+    import duckdb
+    from roomsense.plans import messages as jobs
+    from roomsense.plans import meter as meter_jobs
+    from roomsense.tables import table_path
+    con = duckdb.connect()
+    for t in ("sensor_messages", "meter_rows"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(small_dir, t)}')")
+    for sql, df in ((jobs.PAIRING_OUTCOMES_SQL, jobs.pairing_outcomes(spark, small_dir)),
+                    (meter_jobs.METER_READINGS_SQL, meter_jobs.meter_readings(spark, small_dir))):
+        expected = sorted(con.execute(sql).fetchall(), key=repr)
+        got = sorted((tuple(r) for r in df.collect()), key=repr)
+        assert got == expected, sql[:60]
