@@ -22,7 +22,7 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     executor costs no earlier work, and values drawn while writing stay fixed.
     """
     path = new_work_dir(df.sparkSession, step)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

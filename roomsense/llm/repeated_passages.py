@@ -15,7 +15,7 @@ repeated windows.
   different surroundings.
 
 Each digit is a hash, so a pass is one shuffle with counts summed before it; a passage
-in a third of all texts makes no large group.  Passes are written to the shared folder.
+in a third of all texts makes no large group.  What later passes read again is written to the shared folder.
 
 Defined results: null texts are empty; texts shorter than the threshold stay whole;
 repeated rows are copies of each other and lose all windows.
@@ -121,7 +121,8 @@ def same_rows(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
 def repeated_runs(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Rows (doc_id, text_hash, start, size): windows from ``start`` on that occur elsewhere too."""
     core = max(8, int(threshold * CORE))
-    runs = stored(first_digits(texts, threshold, core), "passages")
+    # Read twice and not stored: hashing the texts again costs less than keeping every run.
+    runs = first_digits(texts, threshold, core)
     shared_cores = runs.groupBy("core").count().where("count > 1").select("core")
     tied = stored(runs.join(shared_cores, "core"), "passages")
     kinds = stored(tied.groupBy("core", "whole").agg(
