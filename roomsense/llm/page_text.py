@@ -42,6 +42,8 @@ SIDE_WORDS = {
     "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "widget",
 }
+#: Marks of articles, and what stands for comments and side elements taken out.
+FREE = ("article", "/article", "!", "!side")
 #: Tags that continue a block of text.
 INLINE = {"a", "abbr", "b", "bdi", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "samp", "small", "span",
           "strong", "sub", "sup", "time", "u", "var", "wbr"}
@@ -90,10 +92,9 @@ def best_region(parts: list[tuple[str, str]], costs: dict[str, float]) -> tuple[
     """First and last part of the maximum-scoring subsequence (an empty range without words)."""
     best, region, total, first = 0.0, (0, -1), 0.0, 0
     for at, (name, text) in enumerate(parts):
+        total -= costs.get(name, UNKNOWN_TAG_COST)
         if total <= 0:
             total, first = 0.0, at
-        else:
-            total -= costs.get(name, UNKNOWN_TAG_COST) if name else 0
         total += len(text.split())
         if total > best:
             best, region = total, (first, at)
@@ -120,8 +121,7 @@ def tag_costs(pages: list[str]) -> dict[str, float]:
             (inside if articles else outside)[name] += 1
             articles -= name == "/article" and articles > 0
     return {name: max(LEAST_COST, math.log((outside[name] + 1) / (inside[name] + 1)))
-            for name in inside.keys() | outside.keys() if name not in ("article", "/article")} | {
-                "article": LEAST_COST, "/article": LEAST_COST}
+            for name in inside.keys() | outside.keys()} | dict.fromkeys(FREE, LEAST_COST)
 
 
 def extract_main_text(pages: DataFrame, max_labelled: int = MAX_LABELLED_PAGES) -> DataFrame:
