@@ -31,6 +31,16 @@ def key_remainder(column: str, divisor: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
 
+def bounded_sample(rows: DataFrame, draw, most: int) -> DataFrame:
+    """At most ``most`` rows, repeatably chosen by the hash ``draw``.
+
+    Rows are picked where they are, so no task sends more than its share of the sample.
+    """
+    scale = 1 << 40
+    share = int(scale * min(1.0, 0.95 * most / max(1, rows.count())))
+    return rows.where(F.pmod(draw, F.lit(scale)) < share).limit(most) if share < 0.95 * scale else rows.limit(most)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offsets of its rows; null is empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.common import filter_batches, key_remainder, read_corpus, row_blocks, text_bytes
+from roomsense.llm.common import bounded_sample, filter_batches, key_remainder, read_corpus, row_blocks, text_bytes
 
 UNDETERMINED = "und"
 WINDOW = 128
@@ -193,10 +193,9 @@ def training_sample(labelled: DataFrame, max_documents: int) -> tuple[list[bytes
     """A bounded, repeatable sample of (text, lang), every row equally likely."""
     draw = F.xxhash64("text")
     room = F.greatest(F.char_length("text") - TRAINING_PIECE, F.lit(0)) + 1
-    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", draw.alias("draw"),
-                    F.substring("text", (F.pmod(draw, room) + 1).cast("int"), F.lit(TRAINING_PIECE)).alias("text"))
-            .orderBy("draw", "lang").limit(max_documents).collect())
+    piece = F.substring("text", (F.pmod(draw, room) + 1).cast("int"), F.lit(TRAINING_PIECE))
+    rows = bounded_sample(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), draw, max_documents)
+    rows = rows.select("lang", piece.alias("text")).where(F.col("text").rlike(r"\p{L}")).collect()
     return [row.text.encode() for row in rows], [row.lang for row in rows]
 
 

@@ -15,6 +15,7 @@ like any other; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_right
 
@@ -29,15 +30,21 @@ from roomsense.llm.common import read_corpus, stored
 CAPACITY = 2048
 END_TOKEN = 0
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a task remembers at most.
-REMEMBERED_WORDS = 500_000
+#: Words after which a task starts to remember anew.
+REMEMBERED_WORDS = 300_000
+STOP_AFTER_WORD = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
+#: Texts that are encoded together.
+TOGETHER = 64
+#: A word that is one token, put between words that are encoded together.
+BETWEEN = b"\x1f"
 
 
 def token_encoder(vocabulary: str):
-    """A function from text to its ids as little-endian 32-bit integers.
+    """A function from a few texts to the ids of each as little-endian 32-bit integers.
 
-    The tokenizer drops white space and never joins characters across it, so a text's
-    ids are those of its words one after another; each distinct word is encoded once.
+    The tokenizer drops case and white space and never joins characters across it, nor a
+    letter and a stop.  So a text's ids are those of its words and stops one after another,
+    and each of them is encoded once.
     """
     from tokenizers import Tokenizer
 
@@ -45,18 +52,28 @@ def token_encoder(vocabulary: str):
     tokenizer.encode_special_tokens = True
     known: dict[bytes, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        words = text.encode().split()
-        new = list({word for word in words if word not in known})
-        if len(known) + len(new) > REMEMBERED_WORDS:
+    def ids_of(text: bytes) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    mark = ids_of(BETWEEN)[0]
+
+    def encode_words(words: list[bytes]) -> None:
+        # One call for many words, told apart by the token of a word between them.
+        ids = ids_of((b" " + BETWEEN + b" ").join(words))
+        ends = [*(4 * np.flatnonzero(ids == mark)).tolist(), 4 * len(ids)]
+        ids = ids.tobytes()
+        known.update(zip(words, (ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends))))
+
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [STOP_AFTER_WORD.sub(rb" \1", text.encode().lower()).split() for text in texts]
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 1000):
-            part = new[at:at + 1000]
-            encoded = tokenizer.encode_batch([word.decode() for word in part], add_special_tokens=False)
-            for word, found in zip(part, encoded):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        new = list(set().union(*split).difference(known))
+        together = [word for word in new if BETWEEN not in word]
+        for at in range(0, len(together), 1000):
+            encode_words(together[at:at + 1000])
+        known.update((word, ids_of(word).tobytes()) for word in new if BETWEEN in word)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
@@ -72,9 +89,11 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY)
         encode, end = token_encoder(vocabulary), np.array([END_TOKEN], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            rows = []
-            for owner, text in enumerate(batch.column("text")):
-                ids = encode(text.as_py() or "") + end
+            texts, rows = batch.column("text"), []
+            encoded = (ids for at in range(0, len(texts), TOGETHER)
+                       for ids in encode([text or "" for text in texts[at:at + TOGETHER].to_pylist()]))
+            for owner, ids in enumerate(encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     length = len(part) // 4

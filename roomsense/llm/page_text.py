@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.common import read_corpus
+from roomsense.llm.common import bounded_sample, read_corpus
 
 #: Pages that tag costs are learned from at most.
 MAX_LABELLED_PAGES = 1000
@@ -126,8 +126,8 @@ def tag_costs(pages: list[str]) -> dict[str, float]:
 
 def extract_main_text(pages: DataFrame, max_labelled: int = MAX_LABELLED_PAGES) -> DataFrame:
     """Rows (page_id, url, text, n_chars) with the main text of each page's ``html``."""
-    labelled = (pages.where(F.col("html").contains("</article>")).select("html")
-                .orderBy(F.xxhash64("html")).limit(max_labelled).collect())
+    labelled = pages.where(F.col("html").contains("</article>")).select("html")
+    labelled = bounded_sample(labelled, F.xxhash64("html"), max_labelled).collect()
     costs = tag_costs([row.html for row in labelled])
     types = {field.name: field.dataType.simpleString() for field in pages.schema}
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.common import filter_batches, key_remainder, read_corpus, row_blocks, text_bytes
+from roomsense.llm.common import bounded_sample, filter_batches, key_remainder, read_corpus, row_blocks, text_bytes
 
 BUCKETS = 8192
 DIMENSIONS = 64
@@ -115,9 +115,8 @@ def fit_quality_model(texts: list[bytes], labels: np.ndarray, dimensions: int =
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> tuple[list[bytes], np.ndarray]:
     """At most ``max_labelled`` (text, quality) pairs, drawn repeatably by key."""
     draw = F.xxhash64("doc_id")
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-              .select("doc_id", F.col("quality").cast("double").alias("quality"), draw.alias("draw"))
-              .orderBy("draw", "doc_id", "quality").limit(max_labelled))
+    chosen = bounded_sample(labels.where("doc_id IS NOT NULL AND quality IS NOT NULL"), draw, max_labelled)
+    chosen = chosen.select("doc_id", F.col("quality").cast("double").alias("quality"), draw.alias("draw"))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     rows = (texts.join(F.broadcast(chosen), "doc_id").select("text", "quality", "draw")
             .orderBy("draw", F.xxhash64("text"), "quality").limit(max_labelled).collect())

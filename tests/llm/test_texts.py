@@ -124,7 +124,8 @@ def test_packing_keeps_every_token(spark, tokenizer_dir):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, packing.VOCABULARY))
     tokenizer.encode_special_tokens = True
-    texts = [words(n, n) for n in range(0, 300, 7)] + [None, "", "a\x1cb\x85c", "Don't <|endoftext|>", words(3, 1), words(3, 1)]
+    texts = [words(n, n) for n in range(0, 300, 7)] + [None, "", "a\x1cb\x85c", "Don't <|endoftext|>", "A, b., C.\nd ,e E\u0301. \u0130, f,",
+                                                              words(3, 1), words(3, 1)]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(3)
     found = packing.pack_documents(docs, tokenizer_dir, 128).collect()
     ids = {k: tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for k, text in enumerate(texts)}
