@@ -15,16 +15,26 @@ from pyspark.sql import functions as F
 
 # A plain decimal number written as text: optional minus, digits, optionally a
 # point followed by digits; no spaces, exponent or sign other than '-'.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A whole number written as text: optional minus then digits.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 _INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_json(text: Column) -> Column:
-    """Parse text into a VARIANT; null for invalid JSON."""
-    return F.try_parse_json(text)
+def parse_json_with_end(text: Column) -> Column:
+    """Parse text into a two-element VARIANT array: its value and a hash of it.
+
+    The parser stops at the end of the first value, so text after a value would go
+    unnoticed; the hash is found in second place only if nothing else follows.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def parsed_value(pair: Column, text: Column) -> Column:
+    """The value of :func:`parse_json_with_end`; null for invalid JSON or text after it."""
+    complete = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def object_keys(text: Column) -> Column:
@@ -36,8 +46,9 @@ def with_fields(df: DataFrame, text_col: str, names: Sequence[str], prefix: str
     """Parse ``text_col`` once and add, per field name, its VARIANT value
     (``{prefix}_v_{name}``) and JSON type (``{prefix}_t_{name}``), plus the
     whole document (``{prefix}_doc``) and its keys (``{prefix}_keys``)."""
-    df = df.select("*", parse_json(F.col(text_col)).alias(f"{prefix}_doc"),
-                   object_keys(F.col(text_col)).alias(f"{prefix}_keys"))
+    text = F.col(text_col)
+    df = df.select("*", parse_json_with_end(text).alias(f"{prefix}_pair"), object_keys(text).alias(f"{prefix}_keys"))
+    df = df.select("*", parsed_value(F.col(f"{prefix}_pair"), text).alias(f"{prefix}_doc")).drop(f"{prefix}_pair")
     doc = F.col(f"{prefix}_doc")
     df = df.select("*", *[F.try_variant_get(doc, f"$.{n}", "variant").alias(f"{prefix}_v_{n}") for n in names])
     return df.select("*", *[F.schema_of_variant(F.col(f"{prefix}_v_{n}")).alias(f"{prefix}_t_{n}")

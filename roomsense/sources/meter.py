@@ -14,18 +14,31 @@ from roomsense.tables import METER_ROWS_SCHEMA
 
 # A decimal number after trimming: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole time value, optionally written with a zero fraction such as "1772411965.0".
-WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 
 METER_COLUMNS = ["ts_ms", "temperature", "humidity", "use_kw", "gen_kw", "pressure", "summary",
                  "meter_serial"]
 SENSOR_COLUMNS = ["sensor", "room_id", "ts_ms", "temperature", "humidity", "use_kw", "gen_kw"]
 
 
-def read_meter_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered meter CSV files with every column as text."""
-    return spark.read.option("header", True).schema(METER_ROWS_SCHEMA).csv(path)
+#: Header names that meter exports use for some columns.
+HEADER_NAMES = {"use [kW]": "use_kw", "gen [kW]": "gen_kw"}
+
+
+def read_meter_csv_files(spark: SparkSession, path: str, header_names: dict[str, str] | None = None) -> DataFrame:
+    """Read headered meter CSV files with every column as text.
+
+    Columns are found by their header name, in any order; ``header_names`` maps other
+    names to ours.  A column that the files lack is null, and others are left out.  All
+    files of one call have the same header.
+    """
+    names = HEADER_NAMES if header_names is None else header_names
+    rows = spark.read.option("header", True).csv(path)
+    rows = rows.toDF(*[names.get(name.strip(), name.strip()) for name in rows.columns])
+    return rows.select(*[(F.col(f"`{field.name}`") if field.name in rows.columns else F.lit(None).cast("string"))
+                         .alias(field.name) for field in METER_ROWS_SCHEMA])
 
 
 def _number(text: Column) -> Column:
@@ -37,7 +50,7 @@ def _time_ms(text: Column, time_unit: str) -> Column:
     t = F.trim(text)
     whole = F.when(t.rlike(WHOLE_TEXT), F.regexp_replace(t, r"\.0*$", "").try_cast("bigint"))
     if time_unit == "s":
-        return whole * F.lit(1000)
+        return F.try_multiply(whole, F.lit(1000))
     if time_unit == "ms":
         return whole
     raise ValueError("time_unit must be 's' or 'ms'")

@@ -85,12 +85,15 @@ def recompute_segments(batch_rows: DataFrame, stored_rows: DataFrame, outputs_fo
     fresh = cut_lineage(job(work).select(*out_columns))
     if E.path_exists(spark, outputs_folder):
         total = bounds.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-        old = spark.read.parquet(outputs_folder).filter(F.col("ts_ms").between(total["lo"], total["hi"])) \
+        # A batch that runs again must not take its own earlier attempt for history.
+        old = spark.read.parquet(outputs_folder).filter(F.col("batch_id") < batch_id) \
+            .filter(F.col("ts_ms").between(total["lo"], total["hi"])) \
             .join(bounds, "room_id").filter(F.col("ts_ms").between(F.col("_lo"), F.col("_hi")))
         old = E.latest(old, out_keys, out_columns)
         seg_rows = work.select("room_id", "ts_ms").distinct()
         old = old.join(seg_rows, ["room_id", "ts_ms"], "left_semi")
         gone = old.join(fresh.select(*out_keys), list(out_keys), "left_anti").withColumn(E.TOMBSTONE, F.lit(True))
+        gone = cut_lineage(gone)
     else:
         gone = None
     version = fresh.withColumn(E.TOMBSTONE, F.lit(False))
