@@ -27,15 +27,18 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.common import read_corpus, stored
+from roomsense.llm.common import read_corpus, row_blocks, stored
 
 THRESHOLD = 400
 #: Share of a window that its first digit covers.
 CORE = 0.7
+#: Bytes of text whose runs a task holds at a time.
+PORTION = 1 << 20
 #: A row of the input: its id, and a hash that tells rows with a repeated id apart.
 KEY = ["doc_id", "text_hash"]
 
@@ -72,21 +75,26 @@ def first_digits(texts: DataFrame, threshold: int, core: int) -> DataFrame:
 
     def runs(batches):
         for batch in batches:
-            owners, firsts, sizes, cores, wholes = [], [], [], [], []
-            for row, value in enumerate(batch.column("text")):
-                text = value.as_py().encode()
-                first, last, place = window_runs(text, threshold, core)
-                owners.append(np.full(len(first), row))
-                firsts.append(first)
-                sizes.append(last - first + 1)
-                cores += _digests(text, place.tolist(), (place + core).tolist())
-                wholes += _digests(text, first.tolist(), (last + threshold).tolist())
-            if owners:
-                keys = batch.select(KEY).take(pa.array(np.concatenate(owners)))
-                yield pa.RecordBatch.from_arrays(
-                    [*keys.columns, pa.array(np.concatenate(firsts), pa.int32()),
-                     pa.array(np.concatenate(sizes), pa.int32()), _long(cores), _long(wholes)],
-                    [*KEY, "start", "size", "core", "whole"])
+            # A text has a run every few dozen bytes, so a batch's runs go out in portions.
+            sizes = pc.binary_length(batch.column("text")).to_numpy()
+            for begin, end in row_blocks(np.append(0, np.cumsum(sizes, dtype=np.int64)), PORTION):
+                yield runs_of(batch.slice(begin, end - begin))
+
+    def runs_of(batch):
+        owners, firsts, sizes, cores, wholes = [], [], [], [], []
+        for row, value in enumerate(batch.column("text")):
+            text = value.as_py().encode()
+            first, last, place = window_runs(text, threshold, core)
+            owners.append(np.full(len(first), row))
+            firsts.append(first)
+            sizes.append(last - first + 1)
+            cores += _digests(text, place.tolist(), (place + core).tolist())
+            wholes += _digests(text, first.tolist(), (last + threshold).tolist())
+        keys = batch.select(KEY).take(pa.array(np.concatenate(owners)))
+        return pa.RecordBatch.from_arrays(
+            [*keys.columns, pa.array(np.concatenate(firsts), pa.int32()),
+             pa.array(np.concatenate(sizes), pa.int32()), _long(cores), _long(wholes)],
+            [*KEY, "start", "size", "core", "whole"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.where(F.octet_length("text") >= threshold).mapInArrow(
