@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from roomsense.session import new_work_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes of rows that a Python worker gets at a time, unless the session has its own setting.
+BATCH_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table whose rows reach Python workers in batches of bounded size, however long texts are."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
