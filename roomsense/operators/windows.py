@@ -11,6 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Largest epoch time, in milliseconds either way, whose windows have timestamps as bounds.
+TIME_LIMIT_MS = 9_223_372_000_000_000
+
+
+def has_timestamp(ts: Column) -> Column:
+    """Whether an epoch-millisecond time can be held as a timestamp (true for null)."""
+    return F.coalesce(ts.between(-TIME_LIMIT_MS, TIME_LIMIT_MS), F.lit(True))
+
 
 def _floor_to(ts: Column, step_ms: int) -> Column:
     return ts - F.pmod(ts, F.lit(step_ms))
@@ -21,12 +29,14 @@ def with_window(df: DataFrame, length_ms: int, slide_ms: int | None = None,
     """Add the start (epoch ms) of every window that contains each row.
 
     A row joins ``ceil(length / slide)`` windows at most, so sliding windows
-    multiply rows; project to the needed columns before calling this.
+    multiply rows; project to the needed columns before calling this.  A time
+    beyond the range of timestamps (say, one sent in nanoseconds) is in no window.
     """
     slide_ms = slide_ms or length_ms
     if length_ms <= 0 or slide_ms <= 0:
         raise ValueError("window length and slide must be positive")
     ts = F.col(ts_col)
+    df = df.where(has_timestamp(ts))
     last = _floor_to(ts, slide_ms)
     if slide_ms == length_ms:
         return df.withColumn(out_col, last)

@@ -96,7 +96,7 @@ def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed retrieve with the number of earlier records in its range."""
     from roomsense.sources.requests import parse_requests
-    return R.retrieve_matches(parse_requests(_requests(spark, data_dir)))
+    return R.retrieve_matches(cut_lineage(parse_requests(_requests(spark, data_dir))))
 
 
 def serve_record_requests(spark: SparkSession, data_dir: str) -> DataFrame:

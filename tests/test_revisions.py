@@ -12,12 +12,14 @@ from roomsense import tables
 from roomsense.functions import protobuf as wire
 from roomsense.operators import detectors as D
 from roomsense.operators import records as R
+from roomsense.operators.profiling import approx_active_rooms
 from roomsense.plans import archive
+from roomsense.sinks.outbox import FileTransport
 from roomsense.sinks.records import append_log
 from roomsense.sources import messages as M
 from roomsense.sources import meter, payloads
 from roomsense.sources.requests import validate_store_bodies
-from roomsense.streaming.monitor import MonitorJob
+from roomsense.streaming.monitor import PAIRED_KEYS, MonitorJob
 
 START = 1_772_409_600_000
 
@@ -99,3 +101,25 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert (row.time, row.temperature, row.humidity, row.use_kw, row.gen_kw) == ("1772409600", "21", "55", "1.5", None)
     assert meter.read_meter_csv(spark.createDataFrame(
         [("9223372036854775807", *[None] * 8)], tables.METER_ROWS_SCHEMA)).where(F.col("ts_ms").isNotNull()).count() == 0
+
+
+def test_a_time_beyond_timestamps_is_in_no_window(spark):
+    rows = spark.createDataFrame([("room1", START, 20.0), ("room1", START * 1_000_000, 30.0)],
+                                 "room_id string, ts_ms long, temperature double")
+    rows = rows.selectExpr("*", "CAST(NULL AS double) AS humidity", "CAST(NULL AS double) AS use_kw")
+    assert [row.avg_temperature for row in D.window_averages(rows).collect()] == [20.0]
+    assert {row.avg_temperature for row in D.occupancy(rows, with_means=True).collect()} == {20.0}
+    assert [row.messages for row in approx_active_rooms(rows).collect()] == [1]
+
+
+def test_monitor_sends_spectra_by_the_given_transport(spark, tmp_path):
+    elsewhere = tmp_path / "elsewhere"
+    job = MonitorJob(str(tmp_path / "job"), detectors=["spectral_anomalies"], transport=FileTransport(str(elsewhere)))
+    job.process(sensor_rows(spark, *[reading(measure, START + 10_000 * step) for step in range(6)
+                                     for measure in ("humidity", "temperature")]), 0)
+    expected = D.spectral_anomalies(job.readings(spark), order_cols=PAIRED_KEYS).select("window_start").collect()
+    assert expected
+    assert sorted(job.detector_table(spark, "spectral_anomalies").select("window_start").collect()) == sorted(expected)
+    sent = [line for file in elsewhere.glob("*/*.jsonl") for line in file.read_text().splitlines()]
+    assert len(sent) == len(expected)
+    assert not (tmp_path / "job" / "received").exists()
