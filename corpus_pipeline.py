@@ -16,6 +16,9 @@ from roomsense.llm.quality import MAX_LABELLED, fit_quality_model, keep_good_tex
 from roomsense.llm.repeated_passages import remove_repeated_passages
 from roomsense.llm.simhash import drop_near_duplicates
 
+#: Words that a repeated passage may have and still stay.
+REPEATED_WORDS = 50
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is clear."""
@@ -35,7 +38,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of the texts."""
-    return remove_repeated_passages(docs)
+    return remove_repeated_passages(docs, words=REPEATED_WORDS)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ repeated windows.
 Each digit is a hash, so a pass is one shuffle with counts summed before it; a passage
 in a third of all texts makes no large group.  What later passes read again is written to the shared folder.
 
+Windows can also be counted in words (what white space separates), each standing for
+itself as a hash.  Passages then count as equal however their words are spaced.
+
 Defined results: null texts are empty; texts shorter than the threshold stay whole;
 repeated rows are copies of each other and lose all windows.
 """
@@ -24,6 +27,7 @@ repeated rows are copies of each other and lose all windows.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +43,26 @@ THRESHOLD = 400
 CORE = 0.7
 #: Bytes of text whose runs a task holds at a time.
 PORTION = 1 << 20
+WORD = re.compile(r"\S+")
+#: Bytes of a word's hash.
+WORD_BYTES = 8
+#: Marks the bytes that are white space by themselves.
+SPACES = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 #: A row of the input: its id, and a hash that tells rows with a repeated id apart.
 KEY = ["doc_id", "text_hash"]
 
 
-def window_runs(text: bytes, threshold: int, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_units(text: str, by_words: bool) -> tuple[bytes, int]:
+    """What windows are counted in, the text's bytes or its words' hashes, and the bytes of each."""
+    if not by_words:
+        return text.encode(), 1
+    return np.array([xxhash.xxh3_64_intdigest(word) for word in text.split()], "<u8").tobytes(), WORD_BYTES
+
+
+def window_runs(text: bytes, threshold: int, core: int, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that share their core: first starts, last starts, places of the core."""
-    places = len(text) - core + 1
-    mixed = np.ndarray((places,), "<u8", text, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
+    places = len(text) // step - core + 1
+    mixed = np.ndarray((places,), "<u8", text, 0, (step,)) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     # The hash leads and the place follows, so a minimum also tells where it is.
@@ -61,16 +77,25 @@ def window_runs(text: bytes, threshold: int, core: int) -> tuple[np.ndarray, np.
     return firsts, np.append(firsts[1:], len(chosen)) - 1, chosen[firsts]
 
 
-def _digests(text: bytes, starts, ends) -> list[int]:
+def few_words(text: bytes, threshold: int, words: int) -> np.ndarray:
+    """Whether each window of bytes may hold no more than ``words`` whole words."""
+    # White space of several bytes is not seen, so words are never counted too many.
+    space = SPACES[np.frombuffer(text, np.uint8)]
+    begun = np.cumsum(np.append(False, space[:-1] & ~space[1:]), dtype=np.int32)
+    # The word that begins last may be cut off by the window's end.
+    return begun[threshold - 1:] - begun[:len(text) - threshold + 1] <= words + 1
+
+
+def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray, step: int) -> list[int]:
     view, digest = memoryview(text), xxhash.xxh3_64_intdigest
-    return [digest(view[start:end]) for start, end in zip(starts, ends)]
+    return [digest(view[start:end]) for start, end in zip((starts * step).tolist(), (ends * step).tolist())]
 
 
 def _long(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
-def first_digits(texts: DataFrame, threshold: int, core: int) -> DataFrame:
+def first_digits(texts: DataFrame, threshold: int, core: int, by_words: bool, most_words: int | None) -> DataFrame:
     """A row for every run of windows: where it is, its core and all that it covers."""
 
     def runs(batches):
@@ -78,30 +103,40 @@ def first_digits(texts: DataFrame, threshold: int, core: int) -> DataFrame:
             # A text has a run every few dozen bytes, so a batch's runs go out in portions.
             sizes = pc.binary_length(batch.column("text")).to_numpy()
             for begin, end in row_blocks(np.append(0, np.cumsum(sizes, dtype=np.int64)), PORTION):
-                yield runs_of(batch.slice(begin, end - begin))
+                yield from runs_of(batch.slice(begin, end - begin))
 
     def runs_of(batch):
         owners, firsts, sizes, cores, wholes = [], [], [], [], []
         for row, value in enumerate(batch.column("text")):
-            text = value.as_py().encode()
-            first, last, place = window_runs(text, threshold, core)
+            text, step = window_units(value.as_py(), by_words)
+            few = None if most_words is None else few_words(text, threshold, most_words)
+            if len(text) < threshold * step or few is not None and not few.any():
+                continue
+            first, last, place = window_runs(text, threshold, core, step)
+            if few is not None:
+                wanted = np.logical_or.reduceat(few, first)
+                first, last, place = first[wanted], last[wanted], place[wanted]
             owners.append(np.full(len(first), row))
             firsts.append(first)
             sizes.append(last - first + 1)
-            cores += _digests(text, place.tolist(), (place + core).tolist())
-            wholes += _digests(text, first.tolist(), (last + threshold).tolist())
+            cores += _digests(text, place, place + core, step)
+            wholes += _digests(text, first, last + threshold, step)
+        if not owners:
+            return
         keys = batch.select(KEY).take(pa.array(np.concatenate(owners)))
-        return pa.RecordBatch.from_arrays(
+        yield pa.RecordBatch.from_arrays(
             [*keys.columns, pa.array(np.concatenate(firsts), pa.int32()),
              pa.array(np.concatenate(sizes), pa.int32()), _long(cores), _long(wholes)],
             [*KEY, "start", "size", "core", "whole"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.where(F.octet_length("text") >= threshold).mapInArrow(
+    # Words have a byte at least, and one between them.
+    shortest = 2 * threshold - 1 if by_words else threshold
+    return texts.where(F.octet_length("text") >= shortest).mapInArrow(
         runs, f"doc_id {id_type}, text_hash int, start int, size int, core long, whole long")
 
 
-def last_digits(texts: DataFrame, runs: DataFrame, threshold: int) -> DataFrame:
+def last_digits(texts: DataFrame, runs: DataFrame, threshold: int, by_words: bool) -> DataFrame:
     """A row for every single window of ``runs``: where it is and a hash of all its bytes."""
     wanted = runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("runs"))
     rows = same_rows(texts, wanted, "inner").select(*KEY, "text", "runs")
@@ -109,9 +144,9 @@ def last_digits(texts: DataFrame, runs: DataFrame, threshold: int) -> DataFrame:
     def windows(batches):
         for batch in batches:
             for row, (text, parts) in enumerate(zip(batch.column("text"), batch.column("runs"))):
-                text = text.as_py().encode()
+                text, step = window_units(text.as_py(), by_words)
                 starts = np.concatenate([np.arange(p["start"], p["start"] + p["size"]) for p in parts.as_py()])
-                hashes = _digests(text, starts.tolist(), (starts + threshold).tolist())
+                hashes = _digests(text, starts, starts + threshold, step)
                 keys = batch.select(KEY).take(pa.array(np.full(len(starts), row)))
                 yield pa.RecordBatch.from_arrays(
                     [*keys.columns, pa.array(starts, pa.int32()), _long(hashes)], [*KEY, "start", "whole"])
@@ -126,11 +161,16 @@ def same_rows(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
                       & (F.col("text_hash") == F.col("found_hash")), how)
 
 
-def repeated_runs(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Rows (doc_id, text_hash, start, size): windows from ``start`` on that occur elsewhere too."""
-    core = max(8, int(threshold * CORE))
+def repeated_runs(texts: DataFrame, threshold: int = THRESHOLD, by_words: bool = False,
+                  most_words: int | None = None) -> DataFrame:
+    """Rows (doc_id, text_hash, start, size): windows from ``start`` on that occur elsewhere too.
+
+    ``threshold``, ``start`` and ``size`` count bytes, or words if ``by_words``.  With
+    ``most_words``, windows of bytes that hold more whole words may be left out.
+    """
+    core = max(1 if by_words else 8, int(threshold * CORE))
     # Read twice and not stored: hashing the texts again costs less than keeping every run.
-    runs = first_digits(texts, threshold, core)
+    runs = first_digits(texts, threshold, core, by_words, most_words)
     shared_cores = runs.groupBy("core").count().where("count > 1").select("core")
     tied = stored(runs.join(shared_cores, "core"), "passages")
     kinds = stored(tied.groupBy("core", "whole").agg(
@@ -139,7 +179,7 @@ def repeated_runs(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     undecided = (kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
                  .where("kinds > 1 AND fewest = 1").select("core"))
     ones = kinds.join(undecided, "core").select("one.*")
-    windows = stored(last_digits(texts, ones, threshold), "passages")
+    windows = stored(last_digits(texts, ones, threshold, by_words), "passages")
     repeated = windows.groupBy("whole").count().where("count > 1").select("whole")
     single = windows.join(repeated, "whole").withColumn("size", F.lit(1))
     columns = [*KEY, "start", "size"]
@@ -147,10 +187,14 @@ def repeated_runs(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def removed_spans(runs, threshold: int) -> list[tuple[int, int]]:
-    """Maximal byte spans covered by the windows of ``runs``."""
+    """Maximal spans covered by the windows of ``runs``."""
+    return joined_spans((run["start"], run["start"] + run["size"] - 1 + threshold) for run in (() if runs is None else runs))
+
+
+def joined_spans(parts) -> list[tuple[int, int]]:
+    """Spans in order, those that overlap or touch made one."""
     spans: list[list[int]] = []
-    for start, size in sorted((run["start"], run["size"]) for run in (() if runs is None else runs)):
-        end = start + size - 1 + threshold
+    for start, end in sorted(parts):
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], end)
         else:
@@ -158,35 +202,64 @@ def removed_spans(runs, threshold: int) -> list[tuple[int, int]]:
     return [(start, end) for start, end in spans]
 
 
+def word_spans(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of words as spans of bytes, from the first word's start to the last one's end."""
+    if not spans:
+        return []
+    words = [found.span() for found in WORD.finditer(text)]
+    places, at, size = [], 0, 0
+    for edge in (edge for first, last in spans for edge in (words[first][0], words[last - 1][1])):
+        size += len(text[at:edge].encode())
+        at = edge
+        places.append(size)
+    return list(zip(places[::2], places[1::2]))
+
+
 def kept_bytes(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
-def with_repeats(docs: DataFrame, threshold: int) -> DataFrame:
-    """Each row of ``docs`` as ``row``, with its ``runs`` of repeated windows."""
+def with_repeats(docs: DataFrame, threshold: int, words: int | None = None) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its ``runs`` of repeated windows.
+
+    With ``words``, runs of windows of one word more are there too, marked ``by_words``.
+    """
     text_hash = F.hash("text").alias("text_hash")
-    found = repeated_runs(docs.select("doc_id", "text", text_hash), threshold)
-    found = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+    texts = docs.select("doc_id", "text", text_hash)
+    found = repeated_runs(texts, threshold, most_words=words).withColumn("by_words", F.lit(False))
+    if words is not None:
+        found = found.union(repeated_runs(texts, words + 1, by_words=True).withColumn("by_words", F.lit(True)))
+    found = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size", "by_words")).alias("runs"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash)
     return same_rows(rows, found, "left").select("row", "runs")
 
 
-def remove_repeated_passages(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, threshold: int = THRESHOLD, words: int | None = None) -> DataFrame:
     """``docs`` with all copies of repeated passages cut out of ``text``.
 
+    Passages of ``threshold`` bytes or more are cut, and with ``words`` also all of more
+    than so many words, however short those are.  Of a passage that has that many words,
+    parts of words at its ends may stay.
+
     A span may end inside a character; what is left of that character goes too.
     """
 
+    def without(text, runs):
+        if runs is None or not len(runs):
+            return text
+        spans = removed_spans([run for run in runs if not run["by_words"]], threshold)
+        if words is not None:
+            spans = joined_spans(spans + word_spans(text, removed_spans([run for run in runs if run["by_words"]], words + 1)))
+        return kept_bytes(text.encode(), spans).decode(errors="ignore")
+
     @F.pandas_udf("string")
     def cut(texts, runs):
         import pandas as pd
-        return pd.Series([text if not spans else kept_bytes(text.encode(), spans).decode(errors="ignore")
-                          for text, spans in zip(texts, (removed_spans(found, threshold) for found in runs))],
-                         dtype=object)
+        return pd.Series([without(text, found) for text, found in zip(texts, runs)], dtype=object)
 
     rest = F.col("row").withField("text", cut("row.text", "runs"))
-    return with_repeats(docs, threshold).select(rest.alias("row")).select("row.*")
+    return with_repeats(docs, threshold, words).select(rest.alias("row")).select("row.*")
 
 
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

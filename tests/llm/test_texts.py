@@ -112,6 +112,22 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.remove_repeated_passages(docs.limit(0), size).count() == 0
 
 
+def test_repeated_passages_of_many_short_words(spark):
+    rng = random.Random(20)
+
+    def short(count):
+        return ["".join(rng.choice("abcdefghé") for _ in range(4)) for _ in range(count)]
+
+    long, fifty, unspaced = short(51), short(50), "".join(short(110))
+    own = [" ".join(short(60)) for _ in range(8)]
+    assert len(" ".join(long).encode()) < repeated_passages.THRESHOLD < len(unspaced)
+    texts = [f"{own[0]} {' '.join(long)} {own[1]}", f"{own[2]}\n{'  '.join(long)}", f"{own[3]} {' '.join(fifty)} {own[4]}",
+             f"{' '.join(fifty)} {own[5]}", f"{own[6]} {unspaced}", f"{unspaced} {own[7]}", None, "", " ".join(long[:50])]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    cut = {row.doc_id: row.text for row in repeated_passages.remove_repeated_passages(docs, words=50).collect()}
+    assert cut == dict(enumerate(texts)) | {0: f"{own[0]}  {own[1]}", 1: f"{own[2]}\n", 4: f"{own[6]} ", 5: f" {own[7]}"}
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir() -> str:
     folder = os.environ.get("TOKENIZER_DIR")
