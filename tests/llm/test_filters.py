@@ -120,6 +120,18 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert [found[k].verdict for k in range(1, 7)] == ["allow", "allow", "allow", "block", "block", "block"]
 
 
+@pytest.mark.parametrize("size", [2, 60])
+def test_all_hosts_around_a_blocked_one_are_blocked(spark, size):
+    link = '<a href="https://{}/x">'.format
+    farm = [(k, f"http://farm{k}.org/", link("bad.net") + link(f"farm{(k + 1) % size}.org")) for k in range(size)]
+    fans = [(100 + k, f"http://fan{k}.org/", link("good.com")) for k in range(size)]
+    rows = [*farm, *fans, (200, "http://bad.net/es/", ""), (201, "http://good.com/", ""),
+            (202, "http://mixed.org/", link("bad.net") + link("good.com") * 3)]
+    found = {row.page_id: row.verdict for row in url_filter.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == ({k: "block" for k in range(size)} | {100 + k: "allow" for k in range(size)}
+                     | {200: "block", 201: "allow", 202: "allow"})
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Head words here</title><script>var t="</p>";</script></head><body>
 <header><h2>Site name</h2></header><nav><ul><li><a href="/a">Menu one two three</a></li></ul></nav>
 <div class="cookie-notice">We use cookies and many other things on this page, read on</div>
