@@ -161,14 +161,18 @@ def fingerprint_links(prints: DataFrame, radius: int, tree_size: int = TREE_SIZE
 
 
 def group_fingerprints(marked: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
-    """For rows (doc_id, simhash): each simhash's ``first_id`` and its group's ``component_id``."""
+    """For rows (doc_id, simhash): each simhash's ``first_id`` and its group's ``component_id``.
+
+    ``root`` is a fingerprint of the group and tells groups apart, also where ids repeat or are null.
+    """
     prints = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash")
     groups = connected_components(fingerprint_links(prints, radius)).toDF("simhash", "root")
     grouped = prints.join(groups, "simhash")
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = grouped.join(smallest, "root").select("simhash", "component_id")
+    members = grouped.join(smallest, "root").select("simhash", "root", "component_id")
     return (prints.join(members, "simhash", "left")
-            .select("simhash", "first_id", F.coalesce("component_id", "first_id").alias("component_id")))
+            .select("simhash", "first_id", F.coalesce("root", "simhash").alias("root"),
+                    F.coalesce("component_id", "first_id").alias("component_id")))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +190,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: in
     groups = group_fingerprints(marked, radius)
     # Several fingerprints can share the smallest id when ids repeat; one of them stays.
     chosen = (groups.where(F.col("first_id").eqNullSafe(F.col("component_id")))
-              .groupBy("component_id").agg(F.min("simhash").alias("simhash"))
-              .select(F.col("component_id").alias("kept_id"), F.col("simhash").alias("kept_simhash")))
+              .groupBy("root").agg(F.min(F.struct("simhash", "component_id")).alias("kept"))
+              .select(F.col("kept.component_id").alias("kept_id"), F.col("kept.simhash").alias("kept_simhash")))
     rows = docs.select(F.struct("*").alias("row"), simhash_of("text", words).alias("simhash"))
     kept = rows.join(chosen, F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("simhash") == F.col("kept_simhash")))
     return kept.dropDuplicates(["kept_id", "kept_simhash"]).select("row.*")

@@ -92,6 +92,13 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_groups_with_null_or_repeated_ids_keep_a_row_each(spark):
+    texts = [words(200, seed) for seed in range(30, 35)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (5, texts[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(row.text for row in kept) == sorted(texts)
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared, periodic, size = words(30, 3), "ab " * 40, 50
     texts = [words(60, 10), words(20, 11) + shared + words(9, 12), shared + words(30, 13), periodic, None, "", "short",
