@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.common import bounded_sample, filter_batches, key_remainder, read_corpus, row_blocks, text_bytes
+from roomsense.llm.common import filter_batches, key_remainder, read_corpus, row_blocks, text_bytes
 
 UNDETERMINED = "und"
 WINDOW = 128
@@ -189,19 +189,39 @@ def document_probabilities(net: dict, data: np.ndarray, offsets: np.ndarray,
     return totals / np.maximum(lengths, 1)[:, None]
 
 
+def language_places(counts: dict[str, int], most: int) -> dict[str, int]:
+    """How many of ``most`` places each language gets: equal parts, and what small ones leave goes to the others."""
+    places, left = {}, most
+    for done, (lang, count) in enumerate(sorted(counts.items(), key=lambda item: (item[1], item[0]))):
+        places[lang] = min(count, max(1, left // (len(counts) - done)))
+        left -= places[lang]
+    return places
+
+
 def training_sample(labelled: DataFrame, max_documents: int) -> tuple[list[bytes], list[str]]:
-    """A bounded, repeatable sample of (text, lang), every row equally likely."""
-    draw = F.xxhash64("text")
+    """A bounded, repeatable sample of (text, lang), every row of a language equally likely.
+
+    Copies of a text under other ids are drawn on their own.
+    """
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return [], []
+    draw, scale = F.xxhash64("doc_id", "text"), 1 << 40
+    # A little less than the places, so that chance seldom draws more rows than there are places.
+    shares = {lang: scale if places == counts[lang] else int(scale * 0.95 * places / counts[lang])
+              for lang, places in language_places(counts, max_documents).items()}
+    share = F.create_map(*[F.lit(value) for item in shares.items() for value in item])[F.col("lang")]
     room = F.greatest(F.char_length("text") - TRAINING_PIECE, F.lit(0)) + 1
     piece = F.substring("text", (F.pmod(draw, room) + 1).cast("int"), F.lit(TRAINING_PIECE))
-    rows = bounded_sample(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), draw, max_documents)
+    rows = labelled.where(F.pmod(draw, F.lit(scale)) < share).limit(max(max_documents, len(counts)))
     rows = rows.select("lang", piece.alias("text")).where(F.col("text").rlike(r"\p{L}")).collect()
     return [row.text.encode() for row in rows], [row.lang for row in rows]
 
 
 def fit_language_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS,
                        **options) -> tuple[dict, list[str]]:
-    """Train on the ``text`` and ``lang`` columns of ``labelled``; returns network and languages."""
+    """Train on the ``doc_id``, ``text`` and ``lang`` columns of ``labelled``; returns network and languages."""
     texts, langs = training_sample(labelled, max_documents)
     names = sorted(set(langs))
     if not names:

@@ -54,6 +54,15 @@ def test_language_of_held_out_texts(spark):
             assert row.lang_pred == row.lang and 0.5 < row.score <= 1
 
 
+def test_copies_of_a_text_do_not_fill_the_training_sample(spark):
+    # A hash of the text alone would draw all copies of it or none.
+    copied = [(k, f"copy {k % 5}", "en") for k in range(4000)]
+    others = [(k, text, "de") for k, text in enumerate(sentences("de", 10, 5))]
+    texts, langs = language_id.training_sample(spark.createDataFrame(copied + others, DOCS), 200)
+    assert langs.count("de") == 10 and 140 < langs.count("en") <= 190
+    assert len({text for text, lang in zip(texts, langs) if lang == "en"}) == 5
+
+
 def test_language_without_rows_or_labels(spark):
     empty = spark.createDataFrame([], DOCS)
     assert language_id.fit_language_model(empty) == ({}, [])
@@ -78,6 +87,17 @@ def test_quality_votes(spark):
         np.frombuffer(b"abcdef", np.uint8), np.array([0, 6]))) == [0.5]
 
 
+def test_labelled_sample_has_a_bounded_size(spark):
+    texts = [*sentences("en", 3, 6), "long " * 100_000, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k) for k in range(len(texts))], "doc_id long, quality int")
+    features, values = quality.labelled_sample(docs, labels, 10)
+    assert features.shape == (len(texts), quality.BUCKETS + 1)
+    for row, value in zip(features, values):
+        data = np.frombuffer(texts[int(value)].encode(), np.uint8)
+        assert (row == quality.text_features(data, np.array([0, len(data)]))[0]).all()
+
+
 def test_cosines_are_exact():
     rng = np.random.default_rng(5)
     texts = [" ".join(rng.choice(WORDS["en"], 12)).encode() for _ in range(40)]
