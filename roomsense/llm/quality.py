@@ -94,10 +94,16 @@ class QualityModel:
         return np.clip(result, 0, 1)
 
 
-def fit_quality_model(texts: list[bytes], labels: np.ndarray, dimensions: int = DIMENSIONS) -> QualityModel:
-    """Weight trigrams by rarity and find the leading right singular vectors."""
-    offsets = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
-    shares = text_features(np.frombuffer(b"".join(texts), np.uint8), offsets)
+def fit_quality_model(texts: list[bytes] | np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> QualityModel:
+    """Weight trigrams by rarity and find the leading right singular vectors.
+
+    ``texts`` are texts or, as an array, their features.
+    """
+    if isinstance(texts, np.ndarray):
+        shares = texts
+    else:
+        offsets = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
+        shares = text_features(np.frombuffer(b"".join(texts), np.uint8), offsets)
     known = shares.any(axis=1)
     shares, labels = shares[known], np.asarray(labels, np.float64)[known]
     if not len(labels):
@@ -112,15 +118,38 @@ def fit_quality_model(texts: list[bytes], labels: np.ndarray, dimensions: int =
     return QualityModel(projection, unit_rows(shares @ projection).astype(np.float32), labels)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> tuple[list[bytes], np.ndarray]:
-    """At most ``max_labelled`` (text, quality) pairs, drawn repeatably by key."""
+def packed_features(batches):
+    """Batches with each text's features in place of it: the columns that are not zero, and their values."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("text"))
+        places, values = [], []
+        for row in range(len(batch)):
+            part = offsets[row:row + 2]
+            features = text_features(data[part[0]:part[1]], part - part[0])[0]
+            places.append(np.flatnonzero(features).astype("<u2").tobytes())
+            values.append(features[features != 0].astype("<f4").tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(places, pa.binary()), pa.array(values, pa.binary()),
+             *(batch.column(name) for name in ("quality", "draw", "text_hash"))],
+            ["places", "shares", "quality", "draw", "text_hash"])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and quality of at most ``max_labelled`` texts, drawn repeatably by key.
+
+    The texts stay in the tasks; what is collected has a bounded size, however long they are.
+    """
     draw = F.xxhash64("doc_id")
     chosen = bounded_sample(labels.where("doc_id IS NOT NULL AND quality IS NOT NULL"), draw, max_labelled)
     chosen = chosen.select("doc_id", F.col("quality").cast("double").alias("quality"), draw.alias("draw"))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    rows = (texts.join(F.broadcast(chosen), "doc_id").select("text", "quality", "draw")
-            .orderBy("draw", F.xxhash64("text"), "quality").limit(max_labelled).collect())
-    return [row.text.encode() for row in rows], np.array([row.quality for row in rows])
+    rows = (texts.join(F.broadcast(chosen), "doc_id").select("text", "quality", "draw", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(packed_features, "places binary, shares binary, quality double, draw long, text_hash long")
+            .orderBy("draw", "text_hash", "quality").limit(max_labelled).collect())
+    features = np.zeros((len(rows), BUCKETS + 1), np.float32)
+    for row, found in enumerate(rows):
+        features[row, np.frombuffer(found.places, "<u2")] = np.frombuffer(found.shares, "<f4")
+    return features, np.array([found.quality for found in rows])
 
 
 def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:
