@@ -94,11 +94,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     word = F.shiftright("position", 6)
     bit = F.expr("shiftleft(1L, position & 63)")
     words = dropped.groupBy("doc_id", "text_hash", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    bitmaps = words.groupBy("doc_id", "text_hash").agg(
+    return words.groupBy("doc_id", "text_hash").agg(
         F.sum(F.bit_count("bits")).alias("n_dropped"),
         F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("bits").alias("bits")))).alias("kept"))
-    # Once stored, their size is known, and texts need not move to meet a small table.
-    return stored(bitmaps, "line_bitmaps")
 
 
 def kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -109,7 +107,8 @@ def kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     found = bitmaps.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "n_dropped",
                            words.alias("words"))
     same = F.col("document.doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("document.text") == F.col("of_text"))
-    rows = docs.select(F.struct("*").alias("document")).join(found, same, "left")
+    # The bitmaps grow with the documents, so they are not broadcast, however small they are.
+    rows = docs.select(F.struct("*").alias("document")).join(found.hint("merge"), same, "left")
     stays = "(shiftright(coalesce(get(words, shiftright(i, 6)), -1L), i & 63) & 1) = 1"
     lines = lines_of(F.col("document.text"))
     return rows.select("document", lines.alias("lines"), F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"), "words") \
