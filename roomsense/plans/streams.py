@@ -79,3 +79,14 @@ def monitor_rooms_combined(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pairing alone; returns the paired readings table."""
     return _monitor(spark, data_dir, "pairing", detectors=(), deliver=False).readings(spark)
+
+
+def stream_combine_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-way combination alone; returns the combined readings table."""
+    return _monitor(spark, data_dir, "combine", detectors=(), deliver=False).readings(spark)
+
+
+def deliver_monitor_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main stream job with all detectors; returns what receivers hold when the stream has ended."""
+    detectors = ("window_averages", "rapid_changes", "occupancy", "spectral_anomalies")
+    return _monitor(spark, data_dir, "pairing", detectors=detectors).releases.held(spark)

@@ -7,12 +7,17 @@ checkpoint root, so a restarted job resumes where it stopped.
 Jobs that must stay exact when rows arrive late, in any micro-batch split,
 write *versioned* tables: each micro-batch writes its rows into its own
 ``batch_id=N`` folder (overwritten if the batch is replayed, so a replay
-never duplicates), and readers take the latest version of each key.
+never duplicates), and readers take the latest version of each key.  From time to time
+``merge_versions`` writes the latest rows of a row of folders once more, as one folder; the
+next level merges those in turn, so readers open a number of folders that grows with the
+logarithm of the number of batches.  Merging adds folders and changes none, so a crash in
+between loses nothing, and a half-written folder is not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +26,8 @@ from pyspark.sql import types as T
 from roomsense.tables import SCHEMAS
 
 TOMBSTONE = "_deleted"
+#: Folders that are merged into one of the next level.
+MERGED_TOGETHER = 16
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -92,9 +99,59 @@ def latest(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
         .select(*columns)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def complete_folders(spark: SparkSession, folder: str, prefix: str) -> set[int]:
+    """Numbers N of the folders ``prefix``N that were written to the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}*/_SUCCESS")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return {int(file.getPath().getParent().getName().rsplit("=", 1)[1]) for file in files}
+
+
+def version_folders(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """The fewest folders that hold all versions written by batches ``before`` a given one."""
+    batches = complete_folders(spark, folder, "batch_id=")
+    end = max(batches, default=-1) + 1 if before is None else before
+    merged, level = [], 1
+    while MERGED_TOGETHER**level <= end:
+        merged.append(complete_folders(spark, f"{folder}.merged", f"level={level}/upto="))
+        level += 1
+    found, at = [], 0
+    while at < end:
+        for level in range(len(merged), 0, -1):
+            upto = at + MERGED_TOGETHER**level
+            if at % MERGED_TOGETHER**level == 0 and upto <= end and upto in merged[level - 1]:
+                found.append(f"{folder}.merged/level={level}/upto={upto}")
+                at = upto
+                break
+        else:
+            if at in batches:
+                found.append(f"{folder}/batch_id={at}")
+            at += 1
+    return found
+
+
+def read_versions(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """All versions that count, with their ``batch_id``; None if nothing was written yet."""
+    folders = version_folders(spark, folder, before)
+    single = [path for path in folders if not path.startswith(f"{folder}.merged/")]
+    parts = [spark.read.option("basePath", folder).parquet(*single)] if single else []
+    if len(single) < len(folders):
+        # A merged folder holds the numbers of its rows' batches as a column.
+        parts.append(spark.read.parquet(*(path for path in folders if path not in single)))
+    return reduce(lambda a, b: a.unionByName(b.select(a.columns)), parts) if parts else None
+
+
+def merge_versions(spark: SparkSession, folder: str, keys: Sequence[str], batch_id: int) -> None:
+    """Before batch ``batch_id``: merge the folders of earlier batches if enough have come together."""
+    level, size = 1, MERGED_TOGETHER
+    while batch_id and batch_id % size == 0:
+        start, target = batch_id - size, f"{folder}.merged/level={level}/upto={batch_id}"
+        earlier = set(version_folders(spark, folder, start)) if start else set()
+        recent = [path for path in version_folders(spark, folder, batch_id) if path not in earlier]
+        if len(recent) > 1:
+            rows = reduce(lambda a, b: a.unionByName(b), [
+                df if "batch_id" in df.columns else df.withColumn("batch_id", F.lit(int(path.rsplit("=", 1)[1])))
+                for path in recent for df in [spark.read.parquet(path)]])
+            newest = rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "batch_id").alias("newest")).select("newest.*")
+            newest.write.mode("overwrite").parquet(target)
+        level, size = level + 1, size * MERGED_TOGETHER
 

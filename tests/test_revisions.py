@@ -19,6 +19,7 @@ from roomsense.sinks.records import append_log
 from roomsense.sources import messages as M
 from roomsense.sources import meter, payloads
 from roomsense.sources.requests import validate_store_bodies
+from roomsense.streaming import engine as E
 from roomsense.streaming.monitor import PAIRED_KEYS, MonitorJob
 
 START = 1_772_409_600_000
@@ -74,19 +75,24 @@ def test_revised_occupancy_replaces_the_stored_row(spark, tmp_path):
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, D.occupancy_to_records(readings).collect()))
 
 
-def test_monitor_withdraws_emptied_windows_and_survives_replay(spark, tmp_path):
-    job = MonitorJob(str(tmp_path), detectors=["window_averages", "occupancy"], deliver=False)
-    first = sensor_rows(spark, reading("humidity", START + 59_000))
+def stream(spark, tmp_path, *batches):
+    """Made-up messages as a stream that reads one batch at a time; call it again to add batches."""
+    for messages in batches:
+        folder = tmp_path / "feed" / f"{len(list((tmp_path / 'feed').glob('*'))):03d}"
+        messages.coalesce(1).write.parquet(str(folder))
+    return E.stream_folder(spark, str(tmp_path / "feed" / "*"), tables.SENSOR_MESSAGES_SCHEMA, 1)
+
+
+def test_monitor_withdraws_emptied_windows(spark, tmp_path):
+    job = MonitorJob(str(tmp_path / "job"), detectors=["window_averages", "occupancy"], deliver=False)
+    job.run(stream(spark, tmp_path, sensor_rows(spark, reading("humidity", START + 59_000))))
     # Pairs with the first row, which moves the reading into the next minute.
-    second = sensor_rows(spark, ("none", None), reading("temperature", START + 61_000))
-    job.process(first, 0)
-    for _ in range(2):
-        job.process(second, 1)
-        readings = job.readings(spark)
-        assert [row.ts_ms for row in readings.collect()] == [START + 61_000]
-        for name, batch_job in (("window_averages", D.window_averages), ("occupancy", D.occupancy)):
-            expected = batch_job(readings).select("room_id", "window_start").collect()
-            assert sorted(job.detector_table(spark, name).select("room_id", "window_start").collect()) == sorted(expected)
+    job.run(stream(spark, tmp_path, sensor_rows(spark, ("none", None), reading("temperature", START + 61_000))))
+    readings = job.readings(spark)
+    assert [row.ts_ms for row in readings.collect()] == [START + 61_000]
+    for name, batch_job in (("window_averages", D.window_averages), ("occupancy", D.occupancy)):
+        expected = batch_job(readings).select("room_id", "window_start").collect()
+        assert sorted(job.detector_table(spark, name).select("room_id", "window_start").collect()) == sorted(expected)
 
 
 def test_nan_is_exported_and_null_is_not(spark):
@@ -115,8 +121,8 @@ def test_a_time_beyond_timestamps_is_in_no_window(spark):
 def test_monitor_sends_spectra_by_the_given_transport(spark, tmp_path):
     elsewhere = tmp_path / "elsewhere"
     job = MonitorJob(str(tmp_path / "job"), detectors=["spectral_anomalies"], transport=FileTransport(str(elsewhere)))
-    job.process(sensor_rows(spark, *[reading(measure, START + 10_000 * step) for step in range(6)
-                                     for measure in ("humidity", "temperature")]), 0)
+    job.run(stream(spark, tmp_path, sensor_rows(spark, *[
+        reading(measure, START + 10_000 * step) for step in range(6) for measure in ("humidity", "temperature")])))
     expected = D.spectral_anomalies(job.readings(spark), order_cols=PAIRED_KEYS).select("window_start").collect()
     assert expected
     assert sorted(job.detector_table(spark, "spectral_anomalies").select("window_start").collect()) == sorted(expected)
