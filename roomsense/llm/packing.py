@@ -30,8 +30,10 @@ from roomsense.llm.common import read_corpus, stored
 CAPACITY = 2048
 END_TOKEN = 0
 VOCABULARY = "word_bpe_49k.json"
-#: Words after which a task starts to remember anew.
-REMEMBERED_WORDS = 300_000
+#: Words after which a task forgets those it has not met again since the last time.
+REMEMBERED_WORDS = 200_000
+#: Words whose ids the tokenizer's model gives by itself.
+PLAIN_WORD = re.compile(rb"[a-z]+")
 STOP_AFTER_WORD = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
 #: Texts that are encoded together.
 TOGETHER = 64
@@ -51,6 +53,8 @@ def token_encoder(vocabulary: str):
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
     known: dict[bytes, bytes] = {}
+    earlier: dict[bytes, bytes] = {}
+    model = tokenizer.model
 
     def ids_of(text: bytes) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
@@ -67,8 +71,17 @@ def token_encoder(vocabulary: str):
     def encode(texts: list[str]) -> list[bytes]:
         split = [STOP_AFTER_WORD.sub(rb" \1", text.encode().lower()).split() for text in texts]
         if len(known) > REMEMBERED_WORDS:
+            earlier.clear()
+            earlier.update(known)
             known.clear()
-        new = list(set().union(*split).difference(known))
+        new = set().union(*split).difference(known)
+        met_again = new & earlier.keys()
+        known.update((word, earlier[word]) for word in met_again)
+        new -= met_again
+        plain = [word for word in new if PLAIN_WORD.fullmatch(word)]
+        known.update((word, b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(word.decode())]))
+                     for word in plain)
+        new = list(new.difference(plain))
         together = [word for word in new if BETWEEN not in word]
         for at in range(0, len(together), 1000):
             encode_words(together[at:at + 1000])
