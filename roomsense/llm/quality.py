@@ -94,28 +94,52 @@ class QualityModel:
         return np.clip(result, 0, 1)
 
 
-def fit_quality_model(texts: list[bytes] | np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> QualityModel:
-    """Weight trigrams by rarity and find the leading right singular vectors.
+class FeatureRows:
+    """Features of texts, kept as their places and values that are not zero.
 
-    ``texts`` are texts or, as an array, their features.
+    Whole rows take 32 kB each, so a few hundred are unpacked at a time.
     """
-    if isinstance(texts, np.ndarray):
-        shares = texts
-    else:
-        offsets = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
-        shares = text_features(np.frombuffer(b"".join(texts), np.uint8), offsets)
-    known = shares.any(axis=1)
-    shares, labels = shares[known], np.asarray(labels, np.float64)[known]
+
+    def __init__(self, rows: list[tuple[bytes, bytes]]):
+        self.rows = rows
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def blocks(self, size: int = 256):
+        for first in range(0, len(self.rows), size):
+            part = self.rows[first:first + size]
+            block = np.zeros((len(part), BUCKETS + 1), np.float32)
+            for row, (places, values) in enumerate(part):
+                block[row, np.frombuffer(places, "<u2")] = np.frombuffer(values, "<f4")
+            yield block
+
+
+def packed(features: np.ndarray) -> tuple[bytes, bytes]:
+    """Places and values of a row's features that are not zero."""
+    return np.flatnonzero(features).astype("<u2").tobytes(), features[features != 0].astype("<f4").tobytes()
+
+
+def fit_quality_model(features: FeatureRows, labels: np.ndarray, dimensions: int = DIMENSIONS) -> QualityModel:
+    """Weight trigrams by rarity and find the leading right singular vectors."""
+    known = [row for row, (places, _) in enumerate(features.rows) if places]
+    features, labels = FeatureRows([features.rows[row] for row in known]), np.asarray(labels, np.float64)[known]
     if not len(labels):
         return QualityModel(np.zeros((BUCKETS + 1, 1), np.float32), np.zeros((0, 1), np.float32), labels)
-    rarity = np.log1p(len(shares) / (1 + (shares > 0).sum(axis=0))).astype(np.float32)
-    weighted = unit_rows(shares * rarity)
+    holders = sum((block > 0).sum(axis=0) for block in features.blocks())
+    rarity = np.log1p(len(features) / (1 + holders)).astype(np.float32)
     # Subspace iteration from a random start: few passes, no square matrix of texts.
-    basis = np.random.default_rng(3).normal(size=(weighted.shape[1], min(dimensions, *weighted.shape))).astype(np.float32)
+    width = min(dimensions, len(features), BUCKETS + 1)
+    basis = np.random.default_rng(3).normal(size=(BUCKETS + 1, width)).astype(np.float32)
     for _ in range(6):
-        basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
+        image = np.zeros_like(basis)
+        for block in features.blocks():
+            weighted = unit_rows(block * rarity)
+            image += weighted.T @ (weighted @ basis)
+        basis = np.linalg.qr(image)[0]
     projection = (rarity[:, None] * basis).astype(np.float32)
-    return QualityModel(projection, unit_rows(shares @ projection).astype(np.float32), labels)
+    labelled = np.concatenate([unit_rows(block @ projection) for block in features.blocks()])
+    return QualityModel(projection, labelled.astype(np.float32), labels)
 
 
 def packed_features(batches):
@@ -125,16 +149,15 @@ def packed_features(batches):
         places, values = [], []
         for row in range(len(batch)):
             part = offsets[row:row + 2]
-            features = text_features(data[part[0]:part[1]], part - part[0])[0]
-            places.append(np.flatnonzero(features).astype("<u2").tobytes())
-            values.append(features[features != 0].astype("<f4").tobytes())
+            for column, found in zip((places, values), packed(text_features(data[part[0]:part[1]], part - part[0])[0])):
+                column.append(found)
         yield pa.RecordBatch.from_arrays(
             [pa.array(places, pa.binary()), pa.array(values, pa.binary()),
              *(batch.column(name) for name in ("quality", "draw", "text_hash"))],
             ["places", "shares", "quality", "draw", "text_hash"])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> tuple[np.ndarray, np.ndarray]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> tuple[FeatureRows, np.ndarray]:
     """Features and quality of at most ``max_labelled`` texts, drawn repeatably by key.
 
     The texts stay in the tasks; what is collected has a bounded size, however long they are.
@@ -146,10 +169,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> tu
     rows = (texts.join(F.broadcast(chosen), "doc_id").select("text", "quality", "draw", F.xxhash64("text").alias("text_hash"))
             .mapInArrow(packed_features, "places binary, shares binary, quality double, draw long, text_hash long")
             .orderBy("draw", "text_hash", "quality").limit(max_labelled).collect())
-    features = np.zeros((len(rows), BUCKETS + 1), np.float32)
-    for row, found in enumerate(rows):
-        features[row, np.frombuffer(found.places, "<u2")] = np.frombuffer(found.shares, "<f4")
-    return features, np.array([found.quality for found in rows])
+    return (FeatureRows([(bytes(found.places), bytes(found.shares)) for found in rows]),
+            np.array([found.quality for found in rows]))
 
 
 def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:

@@ -83,7 +83,7 @@ def test_quality_votes(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "ab"), (3, "ab")], "doc_id long, text string")
     prior = model.labels.mean()
     assert [row.score for row in quality.score_quality(odd, model).collect()] == pytest.approx([prior] * 4)
-    assert quality.fit_quality_model([], np.array([])).scores(quality.text_features(
+    assert quality.fit_quality_model(quality.FeatureRows([]), np.array([])).scores(quality.text_features(
         np.frombuffer(b"abcdef", np.uint8), np.array([0, 6]))) == [0.5]
 
 
@@ -92,8 +92,8 @@ def test_labelled_sample_has_a_bounded_size(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(k, k) for k in range(len(texts))], "doc_id long, quality int")
     features, values = quality.labelled_sample(docs, labels, 10)
-    assert features.shape == (len(texts), quality.BUCKETS + 1)
-    for row, value in zip(features, values):
+    assert len(features) == len(texts)
+    for row, value in zip(np.concatenate(list(features.blocks(2))), values):
         data = np.frombuffer(texts[int(value)].encode(), np.uint8)
         assert (row == quality.text_features(data, np.array([0, len(data)]))[0]).all()
 
@@ -102,7 +102,8 @@ def test_cosines_are_exact():
     rng = np.random.default_rng(5)
     texts = [" ".join(rng.choice(WORDS["en"], 12)).encode() for _ in range(40)]
     labels = rng.integers(0, 2, 40)
-    model = quality.fit_quality_model(texts, labels)
+    features = [quality.text_features(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0] for text in texts]
+    model = quality.fit_quality_model(quality.FeatureRows(list(map(quality.packed, features))), labels)
     shares = quality.text_features(np.frombuffer(texts[3], np.uint8), np.array([0, len(texts[3])]))
     own = (shares @ model.projection)[0]
     cosines = np.array([own @ other / np.linalg.norm(own) for other in model.labelled])
@@ -152,6 +153,33 @@ def test_all_hosts_around_a_blocked_one_are_blocked(spark, size):
                      | {200: "block", 201: "allow", 202: "allow"})
 
 
+def test_distrust_fades_along_a_neutral_chain(spark):
+    link = '<a href="https://{}/x">'.format
+    elsewhere = "".join(link(f"other{n}.org") for n in range(50))
+    rows = [(k, f"http://host{k}.org/", elsewhere + link(f"host{k + 1}.org" if k < 7 else "bad.net")) for k in range(8)]
+    rows.append((8, "http://bad.net/es/", ""))
+    found = {row.page_id: row.verdict for row in url_filter.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {k: "allow" for k in range(8)} | {8: "block"}
+
+
+def test_scores_equal_a_dense_iteration(spark):
+    rng = np.random.default_rng(6)
+    hosts = [f"h{n}.{'com' if n < 4 else 'org'}" for n in range(12)] + ["bad.net", "worse.net"]
+    links = rng.integers(0, 4, (14, 14)) * (rng.random((14, 14)) < 0.3)
+    np.fill_diagonal(links, 0)
+    rows = [(n, f"http://{host}/es/", "".join(f"<a href='//{hosts[to]}/'>" * links[n, to] for to in range(14)))
+            for n, host in enumerate(hosts)]
+    share = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    seeds = {"trust": np.array([host.endswith(".com") for host in hosts], float),
+             "distrust": np.array([host.endswith(".net") for host in hosts], float)}
+    found = {row.page_id: row for row in url_filter.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    for kind, passing in (("trust", share.T), ("distrust", share)):
+        start = scores = (1 - url_filter.DAMPING) * seeds[kind]
+        for _ in range(url_filter.ROUNDS):
+            scores = start + url_filter.DAMPING * passing @ scores
+        assert [found[n][kind] for n in range(14)] == pytest.approx(scores.tolist())
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Head words here</title><script>var t="</p>";</script></head><body>
 <header><h2>Site name</h2></header><nav><ul><li><a href="/a">Menu one two three</a></li></ul></nav>
 <div class="cookie-notice">We use cookies and many other things on this page, read on</div>
