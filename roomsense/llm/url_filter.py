@@ -6,10 +6,10 @@ with allowed pages and follows links forwards (personalised PageRank); distrust
 hosts with blocked pages and follows links backwards, since a site answers for what it links
 to.  A host is blocked if its distrust passes a threshold and exceeds its trust.
 
-A host's distrust is divided among all that link to it, so hosts around a popular blocked one
-get little each.  Credit therefore spreads from allowed hosts along the same links backwards,
-divided in the same way, and what counts is the share of distrust in both: a host whose links
-lead to blocked hosts only is judged like the only linker of one, however many others there are.
+Distrust is weighted by the share of a host's own links that lead to a host, which is what a
+random walk from it meets.  So a host whose links all lead to a blocked one is blocked, however
+many others link there too, and one that links mostly elsewhere is not; distrust fades with
+every link on the way.
 
 Links within a host say nothing about it and are left out.
 
@@ -38,10 +38,8 @@ DAMPING = 0.85
 ROUNDS = 10
 #: Distrust above which a host is blocked: what a host keeps if half its pages are blocked.
 BLOCKED_FROM = (1 - DAMPING) / 2
-#: Distrust of the only linker of a wholly blocked host.
-ONLY_LINKER = (1 - DAMPING) * DAMPING
 #: Scores that spread over links, and the verdict whose share of a host's pages they start from.
-KINDS = {"trust": "allow", "distrust": "block", "credit": "allow"}
+KINDS = {"trust": "allow", "distrust": "block"}
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -65,10 +63,12 @@ def host_flows(pages: DataFrame) -> DataFrame:
     links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("linked"))
     links = links.select("host", lower_ascii(F.col("linked")).alias("linked")).groupBy("host", "linked").count()
     links = links.where("host != linked").withColumnRenamed("count", "links")
-    both = (links.select(F.lit("trust").alias("kind"), F.col("host").alias("source"), F.col("linked").alias("target"), "links")
-            .union(links.select(F.explode(F.array(F.lit("distrust"), F.lit("credit"))), "linked", "host", "links")))
-    totals = both.groupBy("kind", "source").agg(F.sum("links").alias("total"))
-    return both.join(totals, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("share"))
+    totals = links.groupBy("host").agg(F.sum("links").alias("total"))
+    share = F.col("links") / F.col("total")
+    # Trust goes where a host links to; distrust comes back by the same share.
+    return links.join(totals, "host").select(F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(source).alias("source"), F.col(target).alias("target"), share.alias("share"))
+        for kind, source, target in (("trust", "host", "linked"), ("distrust", "linked", "host"))])))
 
 
 def spread(seeds: DataFrame, flows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -101,16 +101,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
         F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("score")) for kind in KINDS])))
     seeds = stored(seeds.where("score > 0"), "url_filter")
     scores = spread(seeds, stored(host_flows(pages), "url_filter"))
-    # What a host has from its own pages is no evidence about its links.
-    own = seeds.select("kind", "host", F.lit(0.0).alias("score"), (F.col("score") * (1 - DAMPING)).alias("own"))
-    hosts = scores.withColumn("own", F.lit(0.0)).union(own).groupBy("host").agg(*[
-        F.sum(F.when(F.col("kind") == kind, F.col(column)).otherwise(0.0)).alias(name)
-        for kind in KINDS for column, name in (("score", kind), ("own", f"own_{kind}"))])
-    linked = {kind: F.greatest(F.col(kind) - F.col(f"own_{kind}"), F.lit(0.0)) for kind in ("distrust", "credit")}
-    blame = F.when(linked["distrust"] > 0, ONLY_LINKER * linked["distrust"] / (linked["distrust"] + linked["credit"]))
-    hosts = hosts.select("host", "trust", "distrust", F.greatest("distrust", blame).alias("blame"))
-    judged = ruled.drop("html").join(hosts, "host", "left").fillna(0.0, ["trust", "distrust", "blame"])
-    blocked = (F.col("blame") > BLOCKED_FROM) & (F.col("blame") > F.col("trust"))
+    hosts = scores.groupBy("host").agg(*[
+        F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in KINDS])
+    judged = ruled.drop("html").join(hosts, "host", "left").fillna(0.0, [*KINDS])
+    blocked = (F.col("distrust") > BLOCKED_FROM) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("by_rule", F.when(blocked, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
