@@ -197,6 +197,31 @@ def test_page_text(spark):
     assert [found[k].text for k in (2, 3, 4, 6)] == ["", "", "", "plain words"]
 
 
+BODY = "<h2>The title</h2>" + "<p>Made-up words of an article that go on for a while.</p>" * 4 \
+    + "<ul><li>a list of words in the article itself</li><li>and some more of these words here</li></ul><p>The end."
+BODY_TEXT = "The title" + " Made-up words of an article that go on for a while." * 4 \
+    + " a list of words in the article itself and some more of these words here The end."
+
+
+@pytest.mark.parametrize("name", ["wrapper no-sidebar", "has-sidebar", "ad-free"])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_an_article_survives_the_class_of_its_wrapper(spark, name, heading):
+    comments = '<div class="comments"><article class="comment">I liked this very much</article></div>'
+    page = f'<body><div class="{name}"><div class="sidebar">Other things</div>{BODY}</div><footer>F</footer></body>'
+    if heading == "h1":
+        page = page.replace("h2", "h1").replace("The end.", "The end." + comments)
+    found = page_text.extract_main_text(spark.createDataFrame([(1, "u", PAGE), (2, "u", page)], PAGES)).collect()
+    assert found[1].text == BODY_TEXT
+
+
+def test_the_scan_leaves_unnamed_menus_out(spark):
+    menu = "<div><ul>" + "".join(f'<li><a href="/{n}">Link {n}</a></li>' for n in range(9)) + "</ul></div>"
+    labelled = [(n, "u", f"<body>{menu}<article>{BODY}</article>{menu}</body>") for n in range(30)]
+    rows = [*labelled, (99, "u", f"<body>{menu}<div>{BODY}</div>{menu}</body>")]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {row.text for row in found} == {BODY_TEXT}
+
+
 def test_best_region_is_the_maximum():
     rng = np.random.default_rng(2)
     costs = {"p": 0.5, "li": 3.0}
