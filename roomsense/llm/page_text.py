@@ -47,8 +47,8 @@ SIDE_WORDS = {
     "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "widget",
 }
-#: Marks of articles, and what stands for comments and side elements taken out.
-FREE = ("article", "/article", "!", "!side")
+#: The start of a page, marks of articles, and what stands for comments and side elements taken out.
+FREE = ("", "article", "/article", "!", "!side")
 #: Elements that hold an article or start one.
 ARTICLE_ELEMENTS = {"article", "main", "h1"}
 #: Tags that continue a block of text.
@@ -129,13 +129,12 @@ def markup_parts(page: str, whole: bool = False) -> list[tuple[str, str]]:
 
 
 def best_region(parts: list[tuple[str, str]], costs: dict[str, float]) -> tuple[int, int]:
-    """First and last part of the maximum-scoring subsequence (an empty range without words)."""
-    best, region, total, first = 0.0, (0, -1), 0.0, 0
+    """First and last part of the maximum-scoring subsequence; all parts if none scores above zero."""
+    best, region, total, first = 0.0, (0, len(parts) - 1), 0.0, 0
     for at, (name, text) in enumerate(parts):
-        total -= costs.get(name, LEAST_COST)
         if total <= 0:
             total, first = 0.0, at
-        total += len(text.split())
+        total += len(text.split()) - costs.get(name, LEAST_COST)
         if total > best:
             best, region = total, (first, at)
     return region

@@ -230,8 +230,8 @@ def test_best_region_is_the_maximum():
 
         def total(first, last):
             words = sum(len(text.split()) for _, text in parts[first:last + 1])
-            return words - sum(costs[name] for name, _ in parts[first + 1:last + 1])
+            return words - sum(costs[name] for name, _ in parts[first:last + 1])
 
         first, last = page_text.best_region(parts, costs)
         best = max(total(a, b) for a in range(8) for b in range(a, 8))
-        assert (total(first, last) if last >= first else 0) == pytest.approx(max(best, 0))
+        assert total(first, last) == pytest.approx(best) if best > 0 else (first, last) == (0, 7)
