@@ -194,3 +194,20 @@ def test_extreme_retrieve_bounds(spark):
                                      "query string, body string").withColumn("received_at", F.to_timestamp("received_at"))
     got = {r["request_id"]: r["matched"] for r in R.retrieve_matches(parse_requests(df)).collect()}
     assert got == {3: 2, 4: 1, 5: 0}
+
+
+def test_retrieve_counts_with_stored_times_at_the_limits(spark):
+    # Made-up requests: stored times far apart, at both ends of the bigint range, and repeated.
+    low, high = INT64
+    times = [low, -5000, 7, 7, 8, 9223372036854775000, high]
+    rows = [(i, 0, "POST", "/store", None, json.dumps({"time": t, "room": "a"})) for i, t in enumerate(times)]
+    ranges = [(low, high), (low, low), (high, high), (7, 7), (-5000, 8), (9, high - 1), (8, 7), (0, 6)]
+    rows += [(100 + i, 90 * (i % 2), "GET", "/retrieve", f"time_start={a}&time_end={b}", None)
+             for i, (a, b) in enumerate(ranges)]
+    rows.append((200, 91, "POST", "/store", None, '{"time": 7}'))
+    df = spark.createDataFrame(rows, "request_id long, s long, method string, path string, query string, body string")
+    df = df.withColumn("received_at", F.timestamp_seconds("s")).drop("s")
+    _, want, _, _ = replay([r.asDict() for r in df.collect()])
+    got = {r["request_id"]: (r["time_start"], r["time_end"], r["matched"])
+           for r in R.retrieve_matches(parse_requests(df)).collect()}
+    assert got == want and got[100][2] == len(times)
