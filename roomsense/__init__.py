@@ -7,7 +7,7 @@ deletes.  Every function takes and returns DataFrames, so the same logic runs
 on a laptop and on a cluster, in batch and in Structured Streaming.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 import sys as _sys
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomsense.operators.windows import window_bounds, with_window
+from roomsense.operators.windows import gather_windows, window_bounds, with_window
 
 MINUTE_MS = 60_000
 
@@ -140,21 +140,22 @@ def rapid_changes(readings: DataFrame, length_ms: int = MINUTE_MS, slide_ms: int
     in the window (0 without values); a flag is set when the peak exceeds h.
     Running sums are evaluated with window functions partitioned by room and
     window, which stream through sorted rows and spill, so no window is ever
-    held as one in-memory array.
+    held as one in-memory array.  Rows are shuffled once, before they are
+    repeated for their windows.
     """
     k_t, h_t = temperature_threshold / 1.5, temperature_threshold * 1.5
     k_e, h_e = energy_threshold / 1.5, energy_threshold * 1.5
     cols = ["room_id", "ts_ms", *order_cols, "temperature", "use_kw"]
-    rows = with_window(readings.select(*cols), length_ms, slide_ms)
+    rows = gather_windows(readings.select(*cols), length_ms, slide_ms)
     ordering = [F.col("ts_ms"), *[F.col(c) for c in order_cols]]
-    part = Window.partitionBy("room_id", "window_start_ms").orderBy(*ordering)
+    part = Window.partitionBy("room_id", "_block", "window_start_ms").orderBy(*ordering)
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select("*", F.avg("temperature").over(whole).alias("_m_t"),
                        F.avg("use_kw").over(whole).alias("_m_e"))
     t_up, t_down = _cusum_peak("temperature", "_m_t", k_t, running)
     e_up, e_down = _cusum_peak("use_kw", "_m_e", k_e, running)
-    rows = rows.select("room_id", "window_start_ms", "ts_ms", *order_cols, "temperature", "use_kw",
+    rows = rows.select("room_id", "_block", "window_start_ms", "ts_ms", *order_cols, "temperature", "use_kw",
                        t_up.alias("_tu"), t_down.alias("_td"),
                        e_up.alias("_eu"), e_down.alias("_ed"))
 
@@ -162,11 +163,11 @@ def rapid_changes(readings: DataFrame, length_ms: int = MINUTE_MS, slide_ms: int
         return F.col(p) - F.least(F.lit(0.0), F.min(p).over(running))
 
     rows = rows.select(
-        "room_id", "window_start_ms",
+        "room_id", "_block", "window_start_ms",
         F.when(F.col("temperature").isNotNull(), F.greatest(stat("_tu"), stat("_td"))).alias("_pt"),
         F.when(F.col("use_kw").isNotNull(), F.greatest(stat("_eu"), stat("_ed"))).alias("_pe"),
     )
-    out = rows.groupBy("room_id", "window_start_ms").agg(
+    out = rows.groupBy("room_id", "_block", "window_start_ms").agg(
         F.coalesce(F.max("_pt"), F.lit(0.0)).alias("temperature_peak"),
         F.coalesce(F.max("_pe"), F.lit(0.0)).alias("energy_peak"),
     )
@@ -242,10 +243,10 @@ def spectral_scores(readings: DataFrame, length_ms: int = 15 * MINUTE_MS,
     """
     cols = ["room_id", "ts_ms", *order_cols, "temperature"]
     rows = readings.select(*cols).filter(F.col("temperature").isNotNull())
-    rows = with_window(rows, length_ms, slide_ms)
+    rows = gather_windows(rows, length_ms, slide_ms)
     key = F.struct(F.col("ts_ms").alias("a"), *[F.col(c).alias(f"b{i}") for i, c in enumerate(order_cols)],
                    F.col("temperature").alias("x"))
-    grouped = rows.groupBy("room_id", "window_start_ms").agg(F.array_sort(F.collect_list(key)).alias("_vals"))
+    grouped = rows.groupBy("room_id", "_block", "window_start_ms").agg(F.array_sort(F.collect_list(key)).alias("_vals"))
     scored = grouped.select("room_id", "window_start_ms",
                             _spectrum_udf(F.transform("_vals", lambda s: s["x"]), F.lit(demean)).alias("_s"))
     return scored.select("room_id", *window_bounds(length_ms),

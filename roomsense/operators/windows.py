@@ -44,6 +44,30 @@ def with_window(df: DataFrame, length_ms: int, slide_ms: int | None = None,
     return df.withColumn(out_col, F.explode(F.sequence(first, last, F.lit(slide_ms).cast("bigint"))))
 
 
+def gather_windows(df: DataFrame, length_ms: int, slide_ms: int, *, block_windows: int = 60,
+                   ts_col: str = "ts_ms", out_col: str = "window_start_ms") -> DataFrame:
+    """:func:`with_window` for work that needs a window's rows together.
+
+    The starts of ``block_windows`` windows in a row form a block.  Rows are shuffled
+    once by (room, block); a row whose windows start in two blocks goes to both.
+    Rows are multiplied by their windows only after that shuffle.  Group or partition by
+    ``room_id``, ``_block`` and the window start: Spark then needs no further exchange,
+    and a busy room is spread over its blocks.
+    """
+    ts, block_ms = F.col(ts_col), block_windows * slide_ms
+    if length_ms > block_ms:
+        raise ValueError("a window must not be longer than a block of window starts")
+    df = df.where(has_timestamp(ts))
+    last = _floor_to(ts, slide_ms)
+    first = _floor_to(ts - F.lit(length_ms), slide_ms) + F.lit(slide_ms)
+    rows = df.withColumn("_block", F.explode(F.array_distinct(F.array(
+        _floor_to(first, block_ms), _floor_to(last, block_ms))))).repartition("room_id", "_block")
+    starts = F.sequence(F.greatest(first, F.col("_block")),
+                        F.least(last, F.col("_block") + F.lit(block_ms - slide_ms)),
+                        F.lit(slide_ms).cast("bigint"))
+    return rows.withColumn(out_col, F.explode(starts))
+
+
 def window_bounds(length_ms: int, start_col: str = "window_start_ms") -> list[Column]:
     """``window_start`` and ``window_end`` as timestamps, from the start in ms."""
     start = F.col(start_col)

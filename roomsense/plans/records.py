@@ -27,16 +27,28 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
                        ["request_id", *R.RECORD_FIELDS], ["request_id", "body", "reason"])
 
 
+def _log_folder(spark: SparkSession, data_dir: str) -> str:
+    return f"{checkpoint_root(spark)}/roomsense/record_log/{S.stable_key(data_dir)}"
+
+
 def append_records(spark: SparkSession, data_dir: str, log_path: str | None = None,
                    csv_path: str | None = None) -> DataFrame:
     """Append accepted records to the durable log (and its CSV) exactly once."""
-    base = f"{checkpoint_root(spark)}/roomsense/record_log/{S.stable_key(data_dir)}"
+    base = _log_folder(spark, data_dir)
     log_path = log_path or f"{base}/log"
     csv_path = csv_path or f"{base}/csv"
     log = R.record_log(_requests(spark, data_dir))
     return S.append_log(log, log_path, csv_path).select(*R.LOG_COLUMNS)
 
 
+def record_log_csv(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                   csv_path: str | None = None) -> DataFrame:
+    """Bring the CSV export of the record log up to date and read it back."""
+    csv_path = csv_path or f"{_log_folder(spark, data_dir)}/csv"
+    append_records(spark, data_dir, log_path, csv_path)
+    return S.read_csv_export(spark, csv_path)
+
+
 def records_between(spark: SparkSession, data_dir: str, time_start: int = MIN_TIME,
                     time_end: int = MAX_TIME) -> DataFrame:
     """Logged records with time in an inclusive range (defaults: everything)."""

@@ -180,3 +180,12 @@ def test_spectral_scores_match_direct_dft(spark, odd_dir):
         else:
             assert s["max_abs_z"] == pytest.approx(np.max(np.abs(mags - mu)) / sigma, rel=1e-6)
             assert s["anomaly"] is bool(np.max(np.abs(mags - mu)) / sigma > 1.5)
+
+
+def test_rows_are_shuffled_before_they_are_repeated_for_windows(spark, small_dir):
+    from roomsense.operators import detectors as D
+    from roomsense.tables import room_readings
+    readings = spark.read.parquet(f"{small_dir}/room_readings.parquet").select(room_readings(spark, small_dir).columns)
+    for detect in (D.rapid_changes, D.spectral_scores):
+        plan = detect(readings)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1

@@ -211,3 +211,16 @@ def test_retrieve_counts_with_stored_times_at_the_limits(spark):
     got = {r["request_id"]: (r["time_start"], r["time_end"], r["matched"])
            for r in R.retrieve_matches(parse_requests(df)).collect()}
     assert got == want and got[100][2] == len(times)
+
+
+def test_csv_export_keeps_text_and_repeats_nothing(spark, tmp_path):
+    from roomsense.sinks.records import append_log, read_csv_export
+    # Made-up rooms with every character that CSV treats specially.
+    rooms = ["", None, ' a "b", c ', 'ends with \\', '\\"', '"', "two\nlines", "cr\r\nlf", "#5", "é", " ", "same", "same"]
+    schema = "request_id long, time long, room string, temperature double, humidity double, person_present boolean, seq long"
+    rows = [(i, 10, room, 0.1 + 0.2, -0.0, None if i % 2 else True, i) for i, room in enumerate(rooms)]
+    log_path, csv_path = str(tmp_path / "log"), str(tmp_path / "csv")
+    for n in (5, len(rows), len(rows), len(rows)):
+        append_log(spark.createDataFrame(rows[:n], schema), log_path, csv_path)
+        got = sorted((tuple(r) for r in read_csv_export(spark, csv_path).collect()), key=repr)
+        assert got == sorted(((10, r[2] or None, r[3], r[4], r[5]) for r in rows[:n]), key=repr)
