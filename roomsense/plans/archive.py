@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense import tables
+from roomsense.operators import calibration as C
 from roomsense.operators import dedupe as DD
 from roomsense.operators import detectors as D
+from roomsense.operators import periods as PE
 from roomsense.operators import profiling as PR
 
 
@@ -70,6 +72,28 @@ def room_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("room_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
+def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each room was occupied or had a change or anomaly, as periods."""
+    return PE.merge_windows(PE.alert_windows(tables.room_readings(spark, data_dir)))
+
+
+def sweep_detector_thresholds(spark: SparkSession, data_dir: str, factors=(0.5, 1.0, 2.0)) -> DataFrame:
+    """Alerts per room with every detector threshold multiplied by each factor."""
+    return C.sweep_thresholds(tables.room_readings(spark, data_dir), factors)
+
+
+def correct_energy_units(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the archive with all energy in kW, and the occupancy windows and
+    change alerts that follow from it, to a new folder."""
+    from roomsense.session import new_work_dir
+    folder = folder or new_work_dir(spark, "energy_units")
+    C.correct_energy_units(tables.room_readings(spark, data_dir)).write.parquet(f"{folder}/readings")
+    corrected = spark.read.parquet(f"{folder}/readings")
+    D.occupancy(corrected).write.parquet(f"{folder}/occupancy")
+    D.rapid_changes(corrected).write.parquet(f"{folder}/rapid_changes")
+    return corrected
+
+
 # Equivalent SQL (DuckDB dialect) over ``room_readings``, used by the tests.
 COMPLETE_READINGS_SQL = """
 SELECT reading_id, room_id,

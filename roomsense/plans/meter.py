@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense import tables
+from roomsense.operators import balance as B
 from roomsense.operators import pairing as P
 from roomsense.session import new_work_dir
 from roomsense.sources import meter as MT
@@ -21,6 +22,16 @@ def read_meter_csv(spark: SparkSession, data_dir: str, time_unit: str = "s", fol
     return stored.filter(~F.col("rejected")).select(*MT.METER_COLUMNS)
 
 
+def meter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw meter rows that have no usable time, for fixing exports."""
+    return MT.rejected_rows(tables.meter_rows(spark, data_dir))
+
+
+def meter_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh used, generated, drawn and fed in per meter and day."""
+    return B.energy_balance(MT.read_meter_csv(tables.meter_rows(spark, data_dir)))
+
+
 def split_sensors(spark: SparkSession, data_dir: str, room: str = "room1") -> DataFrame:
     """Three sensor rows per meter row, time forwarded unconverted."""
     return MT.split_sensors(MT.read_meter_csv(tables.meter_rows(spark, data_dir), "ms"), room)

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense import tables
+from roomsense.operators import detectors as D
+from roomsense.operators import pairing as P
 from roomsense.operators import records as R
 from roomsense.session import checkpoint_root, cut_lineage, new_work_dir
+from roomsense.sinks import record_log as L
 from roomsense.sinks import records as S
+from roomsense.sources import messages as M
 
 MIN_TIME = -(2 ** 63)
 MAX_TIME = 2 ** 63 - 1
@@ -49,6 +53,22 @@ def record_log_csv(spark: SparkSession, data_dir: str, log_path: str | None = No
     return S.read_csv_export(spark, csv_path)
 
 
+def query_record_log(spark: SparkSession, data_dir: str, time_start: int | None = None,
+                     time_end: int | None = None, room: str | None = None,
+                     log_path: str | None = None) -> DataFrame:
+    """Store posted records and the monitor's occupancy records in one log and
+    answer a time-range query from it."""
+    log_path = log_path or f"{_log_folder(spark, data_dir)}/all_sources"
+    posted = R.validate_records(_requests(spark, data_dir)).select(
+        F.lit("request").alias("source"), F.col("request_id").cast("string").alias("source_key"), *R.RECORD_FIELDS)
+    readings = P.pair_sensor_rows(cut_lineage(M.sensor_rows(tables.sensor_messages(spark, data_dir))))
+    window_start = (F.col("time") - D.MINUTE_MS).cast("string")
+    observed = D.occupancy_to_records(readings).select(
+        F.lit("monitor").alias("source"), F.concat_ws("|", "room", window_start).alias("source_key"), *R.RECORD_FIELDS)
+    L.store_records(posted.unionByName(observed), log_path)
+    return L.read_records(spark, log_path, time_start, time_end, room)
+
+
 def records_between(spark: SparkSession, data_dir: str, time_start: int = MIN_TIME,
                     time_end: int = MAX_TIME) -> DataFrame:
     """Logged records with time in an inclusive range (defaults: everything)."""

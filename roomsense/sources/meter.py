@@ -75,6 +75,11 @@ def read_meter_csv(rows: DataFrame, time_unit: str = "s") -> DataFrame:
     return parse_meter_rows(rows, time_unit).filter(~F.col("rejected")).select(*METER_COLUMNS)
 
 
+def rejected_rows(rows: DataFrame, time_unit: str = "s") -> DataFrame:
+    """Meter rows whose time does not parse, all fields as found."""
+    return rows.filter(_time_ms(F.col("time"), time_unit).isNull())
+
+
 def count_rejected(rows: DataFrame, time_unit: str = "s") -> DataFrame:
     """One row: the number of meter rows whose time did not parse."""
     return parse_meter_rows(rows, time_unit).agg(
