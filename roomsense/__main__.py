@@ -13,7 +13,7 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ("archive", "messages", "meter", "payloads", "records", "streams")
+PLAN_MODULES = ("archive", "messages", "meter", "payloads", "reading_archive", "records", "streams")
 
 
 def jobs() -> dict:
