@@ -52,7 +52,8 @@ def gather_windows(df: DataFrame, length_ms: int, slide_ms: int, *, block_window
     once by (room, block); a row whose windows start in two blocks goes to both.
     Rows are multiplied by their windows only after that shuffle.  Group or partition by
     ``room_id``, ``_block`` and the window start: Spark then needs no further exchange,
-    and a busy room is spread over its blocks.
+    and a busy room is spread over its blocks.  The number of partitions is set, since
+    Spark would merge them by their size before the rows are repeated.
     """
     ts, block_ms = F.col(ts_col), block_windows * slide_ms
     if length_ms > block_ms:
@@ -61,7 +62,8 @@ def gather_windows(df: DataFrame, length_ms: int, slide_ms: int, *, block_window
     last = _floor_to(ts, slide_ms)
     first = _floor_to(ts - F.lit(length_ms), slide_ms) + F.lit(slide_ms)
     rows = df.withColumn("_block", F.explode(F.array_distinct(F.array(
-        _floor_to(first, block_ms), _floor_to(last, block_ms))))).repartition("room_id", "_block")
+        _floor_to(first, block_ms), _floor_to(last, block_ms))))).repartition(
+        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "room_id", "_block")
     starts = F.sequence(F.greatest(first, F.col("_block")),
                         F.least(last, F.col("_block") + F.lit(block_ms - slide_ms)),
                         F.lit(slide_ms).cast("bigint"))
