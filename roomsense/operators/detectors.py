@@ -76,6 +76,12 @@ def _gt(col, threshold: float):
     return F.coalesce(col > F.lit(threshold), F.lit(False))
 
 
+def is_occupied(use, sd_humidity, sd_temperature, limits: Sequence[float] = (
+        OCCUPANCY_USE, OCCUPANCY_HUMIDITY_SD, OCCUPANCY_TEMPERATURE_SD)):
+    """Whether a window looks occupied, from its mean use and its deviations."""
+    return _gt(use, limits[0]) & (_gt(sd_humidity, limits[1]) | _gt(sd_temperature, limits[2]))
+
+
 def occupancy(readings: DataFrame, length_ms: int = MINUTE_MS, slide_ms: int = 30_000,
               use_threshold: float = OCCUPANCY_USE,
               humidity_sd: float = OCCUPANCY_HUMIDITY_SD,
@@ -95,8 +101,8 @@ def occupancy(readings: DataFrame, length_ms: int = MINUTE_MS, slide_ms: int = 3
         aggs += [F.avg("temperature").alias("avg_temperature"),
                  F.avg("humidity").alias("avg_humidity")]
     out = rows.groupBy("room_id", "window_start_ms").agg(*aggs)
-    occupied = _gt(F.col("avg_use"), use_threshold) & (
-        _gt(F.col("sd_humidity"), humidity_sd) | _gt(F.col("sd_temperature"), temperature_sd))
+    occupied = is_occupied(F.col("avg_use"), F.col("sd_humidity"), F.col("sd_temperature"),
+                           (use_threshold, humidity_sd, temperature_sd))
     extra = ["avg_temperature", "avg_humidity"] if with_means else []
     return out.select("room_id", *window_bounds(length_ms), occupied.alias("occupied"),
                       "avg_use", "sd_humidity", "sd_temperature", *extra)

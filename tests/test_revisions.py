@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from roomsense import tables
@@ -83,8 +84,10 @@ def stream(spark, tmp_path, *batches):
     return E.stream_folder(spark, str(tmp_path / "feed" / "*"), tables.SENSOR_MESSAGES_SCHEMA, 1)
 
 
-def test_monitor_withdraws_emptied_windows(spark, tmp_path):
-    job = MonitorJob(str(tmp_path / "job"), detectors=["window_averages", "occupancy"], deliver=False)
+@pytest.mark.parametrize("running_sums", [True, False])
+def test_monitor_withdraws_emptied_windows(spark, tmp_path, running_sums):
+    job = MonitorJob(str(tmp_path / "job"), detectors=["window_averages", "occupancy"], deliver=False,
+                     running_sums=running_sums)
     job.run(stream(spark, tmp_path, sensor_rows(spark, reading("humidity", START + 59_000))))
     # Pairs with the first row, which moves the reading into the next minute.
     job.run(stream(spark, tmp_path, sensor_rows(spark, ("none", None), reading("temperature", START + 61_000))))
